@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions import json as jf
 from quayside.plans.model import conform, current_customers, order_line_totals
+from quayside.session import cut_lineage
 from quayside.sources import tables
 
 # The per-series smoothing runs in Python workers; ship this module's functions by value
@@ -101,9 +102,11 @@ def train_and_score(features: DataFrame, id_col: str = "invoice_id",
         VectorAssembler(inputCols=[c for c in NUMERIC_FEATURES if c in features.columns]
                         + [f"{c}_vec" for c in CATEGORICAL_FEATURES], outputCol="features", handleInvalid="keep"),
     ]
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01,
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01,
                             standardization=True)
-    marked = features.withColumn("is_holdout", _holdout(id_col))
+    # Fitting makes many passes over the training rows; materialise the feature table
+    # once so the passes do not re-run its joins and JSON parsing.
+    marked = cut_lineage(features.withColumn("is_holdout", _holdout(id_col)))
     train = marked.filter(F.col("label").isNotNull() & ~F.col("is_holdout"))
     model = Pipeline(stages=featurize + [lr]).fit(train)
     scored = model.transform(marked).withColumn("failure_probability", vector_to_array("probability")[1])

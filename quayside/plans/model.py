@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, _parse_datatype_string
+from pyspark.sql.types import StructType
 
 from quayside.functions.money import gross_x100, net_amount
 from quayside.operators.versions import current_versions
@@ -17,7 +17,7 @@ from quayside.sources import tables
 
 def conform(df: DataFrame, schema: str) -> DataFrame:
     """Select and cast ``df`` to ``schema`` (a DDL string), in that column order."""
-    struct = _parse_datatype_string(schema)
+    struct = StructType.fromDDL(schema)
     assert isinstance(struct, StructType)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in struct.fields])
 

@@ -23,41 +23,39 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, _parse_datatype_string
+from pyspark.sql.types import (
+    ArrayType, DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType,
+)
 
 from quayside.functions import json as jf
 from quayside.session import cut_lineage, new_run_dir
 from quayside.sources import tables
 from quayside.sources.store import LoadTable
 
-MOVIE_RECORD = (
-    "Id bigint, Title string, BackdropUrl string, Budget double, CreatedBy string, CreatedDate string, "
-    "ImdbUrl string, OriginalLanguage string, Overview string, PosterUrl string, Price double, "
-    "ReleaseDate string, Revenue double, RunTime bigint, Tagline string, TmdbUrl string, UpdatedBy string, "
-    "UpdatedDate string, genres array<struct<id: bigint, name: string>>")
-RECORD_FIELDS = [f.name for f in _parse_datatype_string(MOVIE_RECORD).fields if f.name != "genres"]
-SILVER_SCHEMA = ", ".join(
-    f"{f.name} {f.dataType.simpleString()}" for f in _parse_datatype_string(MOVIE_RECORD).fields
-    if f.name != "genres") + ", genres_id array<bigint>"
-LOOKUP_SCHEMA = "id bigint, name string"
+# Movie record fields in file order, with their types.
+_RECORD_SCALARS = [
+    ("Id", LongType()), ("Title", StringType()), ("BackdropUrl", StringType()), ("Budget", DoubleType()),
+    ("CreatedBy", StringType()), ("CreatedDate", StringType()), ("ImdbUrl", StringType()),
+    ("OriginalLanguage", StringType()), ("Overview", StringType()), ("PosterUrl", StringType()),
+    ("Price", DoubleType()), ("ReleaseDate", StringType()), ("Revenue", DoubleType()), ("RunTime", LongType()),
+    ("Tagline", StringType()), ("TmdbUrl", StringType()), ("UpdatedBy", StringType()), ("UpdatedDate", StringType()),
+]
+GENRE = StructType([StructField("id", LongType()), StructField("name", StringType())])
+MOVIE_RECORD = StructType([StructField(n, t) for n, t in _RECORD_SCALARS] + [StructField("genres", ArrayType(GENRE))])
+RECORD_FIELDS = [n for n, _ in _RECORD_SCALARS]
+SILVER_SCHEMA = StructType([StructField(n, t) for n, t in _RECORD_SCALARS]
+                           + [StructField("genres_id", ArrayType(LongType()))])
+BRONZE_SCHEMA = StructType([
+    StructField("datasource", StringType()), StructField("ingesttime", TimestampType()),
+    StructField("col", MOVIE_RECORD), StructField("status", StringType()), StructField("ingestdate", DateType())])
+LOOKUP_SCHEMA = StructType([StructField("id", LongType()), StructField("name", StringType())])
 MIN_BUDGET = 1000000.0
 
 
-def _record_type() -> StructType:
-    t = _parse_datatype_string(MOVIE_RECORD)
-    assert isinstance(t, StructType)
-    return t
-
-
-BRONZE_SCHEMA = (StructType().add("datasource", "string").add("ingesttime", "timestamp")
-                 .add("col", _record_type()).add("status", "string").add("ingestdate", "date"))
-
-
 # --------------------------------------------------------------------------- stages
 
-def _doc_schema():
-    from pyspark.sql.types import ArrayType
-    return StructType().add("movie", ArrayType(_record_type()))
+def _doc_schema() -> StructType:
+    return StructType([StructField("movie", ArrayType(MOVIE_RECORD))])
 
 
 def movie_records(landed: DataFrame) -> DataFrame:

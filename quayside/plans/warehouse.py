@@ -402,8 +402,8 @@ def load_order_fact(staging: LoadTable, fact: LoadTable) -> LoadTable:
 
 def _staged_and_keyed(spark: SparkSession, folder: str, root: str) -> LoadTable:
     staging = stage_orders(staging_target(spark, root), staged_order_rows(spark, folder))
-    keyed = cut_lineage(resolve_keys(spark, folder, staging.read()))
-    return staging.replace(keyed)
+    # The resolved rows go to a new staging version folder; the old one is only read.
+    return staging.replace(resolve_keys(spark, folder, staging.read()))
 
 
 def stage_order_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -479,17 +479,18 @@ def upsert_latest(target: LoadTable, batch: DataFrame, buckets: int = UPSERT_BUC
     return target.overwrite_partitions(merged)
 
 
-def order_lines_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert all order lines, batch by edit year (latest years first), then re-merge the first batch.
+def order_lines_upsert(spark: SparkSession, folder: str, split_at: str = "2015-01-01 00:00:00") -> DataFrame:
+    """Upsert all order lines in two batches (later edits first), then merge the later batch again.
 
+    The batches split the table on ``last_edited_when`` and together hold every row.
     The final target holds one row per line id with its latest edit, whatever the
     batching; the repeated merge shows that merging a batch twice changes nothing.
     """
     lines = tables.read_table(spark, folder, "order_lines")
-    years = sorted((r[0] for r in lines.select(F.year("last_edited_when")).distinct().collect()), reverse=True)
+    cut = F.lit(split_at).cast("timestamp_ntz")
+    later = lines.filter(F.col("last_edited_when") >= cut)
+    earlier = lines.filter(~F.coalesce(F.col("last_edited_when") >= cut, F.lit(False)))
     target = line_target(spark, new_run_dir(spark, "order_lines_upsert"))
-    for y in years:
-        upsert_latest(target, lines.filter(F.year("last_edited_when") == y))
-    if years:
-        upsert_latest(target, lines.filter(F.year("last_edited_when") == years[0]))
+    for batch in (later, earlier, later):
+        upsert_latest(target, batch)
     return conform(target.read(), ORDER_LINE_SCHEMA)

@@ -22,7 +22,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, _parse_datatype_string
+from pyspark.sql.types import StructType
 
 
 class LoadRejected(RuntimeError):
@@ -30,7 +30,7 @@ class LoadRejected(RuntimeError):
 
 
 def _schema(schema: str | StructType) -> StructType:
-    s = _parse_datatype_string(schema) if isinstance(schema, str) else schema
+    s = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     assert isinstance(s, StructType)
     return s
 
@@ -92,7 +92,10 @@ class LoadTable:
     def _writer(self, df: DataFrame, mode: str):
         out = as_schema(df, self.schema)
         if self.partition_by and self.cluster_by:
-            out = out.repartitionByRange(*[F.col(c) for c in self.cluster_by])
+            # An explicit partition count: adaptive execution would otherwise merge the
+            # ranges of a small load into one task that writes every partition serially.
+            n = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+            out = out.repartitionByRange(n, *[F.col(c) for c in self.cluster_by])
         w = out.write.mode(mode)
         if self.partition_by:
             w = w.partitionBy(*self.partition_by)
