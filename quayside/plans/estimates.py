@@ -38,7 +38,7 @@ def approx_distinct_buyers_per_item_month(spark: SparkSession, folder: str) -> D
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate p50, p90 and p99 of order gross value per month, with exact order counts."""
-    lines = tables.order_lines(spark, folder).filter(F.col("unit_price").isNotNull()) \
+    lines = tables.order_lines(spark, folder, where=F.col("unit_price").isNotNull()) \
         .select("order_id", gross_x100("quantity", "unit_price", "tax_rate").alias("g"))
     per_order = lines.groupBy("order_id").agg(F.sum("g").alias("g"))
     o = tables.orders(spark, folder).select("order_id", month_start("order_date").alias("month"))
@@ -70,9 +70,9 @@ def _unit_hash(col: str, seed: int):
 
 def order_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible sample of whole orders: each order kept with probability ``fraction``."""
-    o = tables.orders(spark, folder).select("order_id", "customer_id", "order_date") \
-        .filter(_unit_hash("order_id", seed) < fraction)
-    lines = tables.order_lines(spark, folder).filter(_unit_hash("order_id", seed) < fraction) \
+    o = tables.orders(spark, folder, where=_unit_hash("order_id", seed) < fraction) \
+        .select("order_id", "customer_id", "order_date")
+    lines = tables.order_lines(spark, folder, where=_unit_hash("order_id", seed) < fraction) \
         .select("order_line_id", "order_id", "stock_item_id", "quantity", "unit_price")
     return conform(lines.join(o, "order_id"),
                    "order_line_id bigint, order_id bigint, customer_id bigint, order_date date, "

@@ -87,7 +87,7 @@ def state_customer_orders(spark: SparkSession, folder: str, state: str = "MS", y
     """Orders per customer in one state and year, for customers with at least one."""
     in_state = customer_geography(spark, folder).filter(code_key("state_province_code") == state.lower()) \
         .select("customer_id")
-    per = tables.orders(spark, folder).filter(in_year("order_date", year)) \
+    per = tables.orders(spark, folder, where=in_year("order_date", year)) \
         .groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_orders"))
     return conform(per.join(in_state, "customer_id", "left_semi"), "customer_id bigint, n_orders bigint")
 
@@ -145,9 +145,7 @@ def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------- sales
 
 def _lines_with_orders(spark: SparkSession, folder: str, order_filter=None) -> DataFrame:
-    orders = tables.orders(spark, folder)
-    if order_filter is not None:
-        orders = orders.filter(order_filter)
+    orders = tables.orders(spark, folder, where=order_filter)
     return tables.order_lines(spark, folder).join(
         orders.select("order_id", "customer_id", "order_date", "contact_person_id", "salesperson_person_id"),
         "order_id", "inner")
@@ -299,7 +297,7 @@ def invoice_order_total(spark: SparkSession, folder: str) -> DataFrame:
 
 def invoice_order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Billed versus ordered quantity and gross per invoice, with a match flag."""
-    inv = tables.invoices(spark, folder).filter(F.col("order_id").isNotNull()).select("invoice_id", "order_id")
+    inv = tables.invoices(spark, folder, where=F.col("order_id").isNotNull()).select("invoice_id", "order_id")
     ordered = order_line_totals(spark, folder).select(
         "order_id", F.col("quantity").alias("ordered_quantity"), "gross_x100")
     billed = tables.invoice_lines(spark, folder).groupBy("invoice_id").agg(
@@ -361,7 +359,7 @@ def lead_time_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def purchased_quantity(spark: SparkSession, folder: str, year: int = 2013) -> DataFrame:
     """Ledger rows tied to purchase orders of ``year``, each with its item's total quantity."""
     po = tables.purchase_orders(spark, folder).filter(in_year("order_date", year)).select("purchase_order_id")
-    moves = tables.stock_moves(spark, folder).filter(F.col("purchase_order_id").isNotNull()) \
+    moves = tables.stock_moves(spark, folder, where=F.col("purchase_order_id").isNotNull()) \
         .select("stock_item_id", "purchase_order_id", "quantity").join(po, "purchase_order_id", "left_semi")
     items = tables.stock_catalog(spark, folder).select("stock_item_id", "stock_item_name")
     kept = moves.join(items, "stock_item_id")
@@ -371,7 +369,7 @@ def purchased_quantity(spark: SparkSession, folder: str, year: int = 2013) -> Da
 
 def supplier_receipts_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Received quantity, receipts and receipts without a purchase order per supplier and year."""
-    rec = tables.stock_moves(spark, folder).filter((F.col("quantity") > 0) & F.col("supplier_id").isNotNull())
+    rec = tables.stock_moves(spark, folder, where=(F.col("quantity") > 0) & F.col("supplier_id").isNotNull())
     per = rec.groupBy("supplier_id", F.year("transaction_occurred_when").alias("year")).agg(
         F.sum("quantity").alias("received"), F.count(F.lit(1)).alias("n_receipts"),
         F.count_if(F.col("purchase_order_id").isNull()).alias("n_without_po"))
@@ -399,7 +397,7 @@ def net_stock_gain(spark: SparkSession, folder: str) -> DataFrame:
 
 def stock_on_hand_as_of(spark: SparkSession, folder: str, as_of: str = "2016-01-01 00:00:00") -> DataFrame:
     """Stock on hand and movement count per catalog item before ``as_of``."""
-    per = tables.stock_moves(spark, folder).filter(F.col("transaction_occurred_when") < ts_ntz(as_of)) \
+    per = tables.stock_moves(spark, folder, where=F.col("transaction_occurred_when") < ts_ntz(as_of)) \
         .groupBy("stock_item_id").agg(F.sum("quantity").alias("on_hand"), F.count(F.lit(1)).alias("n_moves"))
     items = tables.stock_catalog(spark, folder).select("stock_item_id", "stock_item_name")
     out = items.join(per, "stock_item_id", "left").select(
@@ -423,7 +421,7 @@ def stock_balance(spark: SparkSession, folder: str) -> DataFrame:
 def _sales_by_group_and_year(spark: SparkSession, folder: str) -> DataFrame:
     """Absolute sold quantity per (stock group, year) from negative ledger rows."""
     q = F.col("quantity")
-    per_item = tables.stock_moves(spark, folder).filter(q < 0) \
+    per_item = tables.stock_moves(spark, folder, where=q < 0) \
         .groupBy("stock_item_id", F.year("transaction_occurred_when").alias("stockyear")) \
         .agg(F.sum("quantity").alias("qty"))
     return per_item.join(item_groups(spark, folder), "stock_item_id") \
@@ -487,7 +485,7 @@ def origin_pivot(spark: SparkSession, folder: str, countries: tuple[str, ...] =
 
 def movements_by_origin(spark: SparkSession, folder: str, year: int = 2015) -> DataFrame:
     """Ledger movements in ``year`` per item country of manufacture (NULL origin counts 0)."""
-    per_item = tables.stock_moves(spark, folder).filter(in_year("transaction_occurred_when", year, timestamp=True)) \
+    per_item = tables.stock_moves(spark, folder, where=in_year("transaction_occurred_when", year, timestamp=True)) \
         .groupBy("stock_item_id").agg(F.count(F.lit(1)).alias("n"))
     out = per_item.join(_item_origins(spark, folder).select("stock_item_id", "origin"), "stock_item_id") \
         .groupBy("origin").agg(F.coalesce(F.sum(F.when(F.col("origin").isNotNull(), F.col("n"))), F.lit(0)).alias("n"))

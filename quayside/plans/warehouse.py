@@ -45,7 +45,7 @@ def order_totals(spark: SparkSession, folder: str, first_day: dt.date, last_day:
     The date range is applied to orders before joining lines, so only those orders'
     lines reach the aggregate.
     """
-    o = tables.orders(spark, folder).filter(
+    o = tables.orders(spark, folder, where=
         (F.col("order_date") >= F.lit(first_day)) & (F.col("order_date") <= F.lit(last_day))) \
         .select("order_id", "order_date", "customer_id")
     lines = tables.order_lines(spark, folder).select("order_id", gross_x100("quantity", "unit_price", "tax_rate").alias("g"))
@@ -260,7 +260,7 @@ LINE_FIELDS = ["invoice_line_id", "stock_item_id", "description", "package_type_
 
 def invoice_line_documents(spark: SparkSession, folder: str, customer_id: int) -> DataFrame:
     """One JSON value per invoice line of a customer: invoice and line fields, NULLs omitted."""
-    inv = tables.invoices(spark, folder).filter(F.col("customer_id") == F.lit(customer_id)).select(*INVOICE_FIELDS)
+    inv = tables.invoices(spark, folder, where=F.col("customer_id") == F.lit(customer_id)).select(*INVOICE_FIELDS)
     lines = tables.invoice_lines(spark, folder).select("invoice_id", *LINE_FIELDS)
     joined = inv.join(lines, "invoice_id")
     doc = F.to_json(F.array(F.struct(*[F.col(c) for c in INVOICE_FIELDS + LINE_FIELDS])))
