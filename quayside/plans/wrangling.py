@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions import json as jf
@@ -28,13 +28,19 @@ CONTACT_COLUMNS = ["first_name", "last_name", "email", "phone", "address"]
 
 # --------------------------------------------------------------------------- contacts
 
+def _data_lines(content) -> F.Column:
+    """A file's data lines: every line after the header that is not blank."""
+    lines = F.split(content, r"\r?\n")
+    return F.filter(F.slice(lines, 2, 1 << 30), lambda x: strip_all(x) != "")
+
+
 def contact_lines(files: DataFrame) -> DataFrame:
-    """Data lines of tab-separated contact files: file keys, 0-based line number, fields.
+    """Data lines of tab-separated contact files: file keys, 0-based data-row position, fields.
 
-    The header (first line) is dropped and empty lines are skipped.
+    The header is dropped and blank lines are skipped before numbering, inside the task
+    that holds the file, so positions need no window or shuffle.
     """
-    lines = files.select("file_id", "landed_at", F.posexplode(F.split("content", r"\r?\n")).alias("line_no", "line"))
-    data = lines.filter((F.col("line_no") > 0) & (strip_all("line") != ""))
+    data = files.select("file_id", "landed_at", F.posexplode(_data_lines(F.col("content"))).alias("line_no", "line"))
     return data.select("file_id", "landed_at", "line_no", F.split("line", "\t").alias("fields"))
 
 
@@ -78,15 +84,15 @@ def contacts_positional_phone_copy(spark: SparkSession, folder: str) -> DataFram
     Files are ordered by landing time and id. Row i of every later file gets the phone
     of row i of the first file (NULL past its end); the first file keeps its own.
     """
-    cleaned = clean_contacts(contact_lines(_contact_files(spark, folder)))
-    w = Window.partitionBy("file_id").orderBy("line_no")
-    ranked = cleaned.withColumn("row_pos", F.row_number().over(w))
-    order = cleaned.select("file_id", "landed_at").distinct() \
-        .withColumn("file_rank", F.row_number().over(Window.orderBy("landed_at", "file_id")))
-    ranked = ranked.join(F.broadcast(order.select("file_id", "file_rank")), "file_id")
-    first_phones = ranked.filter(F.col("file_rank") == 1).select("row_pos", F.col("phone").alias("first_phone"))
-    out = ranked.join(first_phones, "row_pos", "left").withColumn(
-        "phone", F.when(F.col("file_rank") == 1, F.col("phone")).otherwise(F.col("first_phone")))
+    files = _contact_files(spark, folder)
+    first = files.agg(F.min(F.struct("landed_at", "file_id")).alias("f")).first().f
+    cleaned = clean_contacts(contact_lines(files)).withColumn("row_pos", F.col("line_no"))
+    if first is None:
+        return conform(cleaned, CONTACT_SCHEMA)
+    is_first = F.col("file_id") == F.lit(first.file_id)
+    first_phones = cleaned.filter(is_first).select("row_pos", F.col("phone").alias("first_phone"))
+    out = cleaned.join(first_phones, "row_pos", "left").withColumn(
+        "phone", F.when(is_first, F.col("phone")).otherwise(F.col("first_phone")))
     path = f"{new_run_dir(spark, 'contacts_positional_phone_copy')}/contacts.csv"
     write_csv(out.select(*CONTACT_COLUMNS), path)
     return conform(out, CONTACT_SCHEMA)
@@ -128,8 +134,9 @@ def validate_landed_files(landed: DataFrame) -> DataFrame:
     """Per landed file: format check for its feed, record count, repeat flag and reason.
 
     A file repeats when an earlier landing (smaller landed_at, then file_id) has the same
-    feed, name and content. Content is compared through its SHA-256 and length, so the
-    window partitions by a small key instead of whole file texts.
+    feed, name and content. Content is compared through its SHA-256 and length; the
+    first landing per digest is a small aggregate joined back, so a file delivered many
+    times never gathers its copies (or their texts) in one task.
     """
     v = jf.parse("content")
     movie_arr = jf.variant_array(v, "$.movie")
@@ -138,7 +145,7 @@ def validate_landed_files(landed: DataFrame) -> DataFrame:
 
     lines = F.split("content", r"\r?\n")
     header = F.transform(F.split(F.get(lines, 0), "\t"), lambda x: strip_all(x))
-    data = F.filter(F.slice(lines, 2, 1 << 30), lambda x: strip_all(x) != "")
+    data = _data_lines(F.col("content"))
     tsv_ok = (header == F.array(*[F.lit(h) for h in CONTACT_HEADER])) & \
         F.forall(data, lambda x: F.size(F.split(x, "\t")) == 5)
 
@@ -154,13 +161,16 @@ def validate_landed_files(landed: DataFrame) -> DataFrame:
               .when(feed == "contact_tsv", F.lit("not a tab-separated contact file"))
               .when(v.isNull(), F.lit("not valid JSON"))
               .otherwise(F.lit("missing record array")))
-    checked = landed.select("file_id", "feed", "file_name", "landed_at", "content",
+    checked = landed.select("file_id", "feed", "file_name", "landed_at",
+                            F.sha2("content", 256).alias("_sha"), F.length("content").alias("_len"),
                             valid.alias("is_valid"), count.alias("_n"), reason.alias("_reason"))
-    digest = [F.col("feed"), F.col("file_name"), F.sha2("content", 256), F.length("content")]
-    first = Window.partitionBy(*digest).orderBy("landed_at", "file_id")
-    return checked.withColumn("is_repeat", F.row_number().over(first) > 1) \
+    digest = ["feed", "file_name", "_sha", "_len"]
+    firsts = checked.groupBy(*digest).agg(F.min(F.struct("landed_at", "file_id")).alias("_first"))
+    return checked.join(firsts, digest) \
+        .withColumn("is_repeat", F.struct("landed_at", "file_id") != F.col("_first")) \
         .withColumn("n_records", F.when(F.col("is_valid"), F.col("_n")).cast("bigint")) \
-        .withColumn("reason", F.when(~F.col("is_valid"), F.col("_reason"))).drop("_n", "_reason")
+        .withColumn("reason", F.when(~F.col("is_valid"), F.col("_reason"))) \
+        .drop("_n", "_reason", "_sha", "_len", "_first")
 
 
 def landed_file_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,11 +179,14 @@ def landed_file_validation(spark: SparkSession, folder: str) -> DataFrame:
     Invalid files are written to a quarantine table (with their reason); valid,
     non-repeated files are written to the accepted table that loads read from.
     """
-    checked = validate_landed_files(tables.landed_files(spark, folder))
+    files = tables.landed_files(spark, folder)
+    checked = validate_landed_files(files)
     root = new_run_dir(spark, "landed_file_validation")
-    checked.filter(~F.col("is_valid")).select("file_id", "feed", "file_name", "landed_at", "reason", "content") \
+    verdicts = checked.select("file_id", "is_valid", "is_repeat", "reason")
+    with_content = files.join(verdicts, "file_id")
+    with_content.filter(~F.col("is_valid")).select("file_id", "feed", "file_name", "landed_at", "reason", "content") \
         .write.parquet(f"{root}/quarantine")
-    checked.filter(F.col("is_valid") & ~F.col("is_repeat")).select("file_id", "feed", "file_name", "landed_at",
-                                                                    "content").write.parquet(f"{root}/accepted")
+    with_content.filter(F.col("is_valid") & ~F.col("is_repeat")) \
+        .select("file_id", "feed", "file_name", "landed_at", "content").write.parquet(f"{root}/accepted")
     return conform(checked, "file_id bigint, feed string, file_name string, is_valid boolean, n_records bigint, "
                             "is_repeat boolean")

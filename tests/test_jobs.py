@@ -136,6 +136,17 @@ def test_contacts_match_plain_python(spark, sf001):
     assert got == want
 
 
+def test_positional_phone_copy(spark, scratch_dir):
+    # Made-up contacts: the second file is longer than the first.
+    head = "FirstName\tLastName\tEmail\tPhone\tAddress\n"
+    f1 = head + "a\tb\tc\t111-1\td\n\n e \tf\tg\t222-2\th\n"
+    f2 = head + "i\tj\tk\t333\tl\nm\tn\to\t444\tp\nq\tr\ts\t555\tt\n"
+    write_table(spark, scratch_dir, "landed_files", [landed(2, "contact_tsv", "2.txt", f2, 5),
+                                                     landed(1, "contact_tsv", "1.txt", f1, 1)])
+    got = sorted((r.first_name, r.phone) for r in wrangling.contacts_positional_phone_copy(spark, scratch_dir).collect())
+    assert got == [("A", "1111"), ("E", "2222"), ("I", "1111"), ("M", "2222"), ("Q", None)]
+
+
 def test_landed_file_validation(spark, scratch_dir):
     ok_tsv = "FirstName\tLastName\tEmail\tPhone\tAddress\na\tb\tc\td\te\n\n"
     files = [landed(1, "movie_json", "m.json", movie_file([movie(1, 1)]), 0),
