@@ -96,7 +96,8 @@ def split_clean_quarantine(transformed: DataFrame) -> tuple[DataFrame, DataFrame
 
 
 def silver_columns(transformed: DataFrame) -> DataFrame:
-    return transformed.select(*RECORD_FIELDS, F.sort_array("genres_id").alias("genres_id"))
+    """Silver rows: the record fields and sorted genre ids, one row per distinct row."""
+    return transformed.select(*RECORD_FIELDS, F.sort_array("genres_id").alias("genres_id")).distinct()
 
 
 def genre_lookup(bronze_new: DataFrame) -> DataFrame:

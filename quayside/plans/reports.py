@@ -214,8 +214,10 @@ def order_details(spark: SparkSession, folder: str, day: str = "2014-07-01") ->
         "customer_id", "customer_name", F.col("phone_number").alias("phone"),
         F.col("delivery_address_line1").alias("address1"), F.col("delivery_address_line2").alias("address2"),
         "city_name", F.col("state_province_code").alias("state"), "country_name")
-    contacts = current_customers(spark, folder).select(
-        F.col("primary_contact_person_id").alias("contact_person_id"), F.col("primary_contact_name").alias("contact_name"))
+    # One contact name per person id (the customer with the smallest id if a person is
+    # the primary contact of several), so each order line gives exactly one row.
+    contacts = current_customers(spark, folder).groupBy(F.col("primary_contact_person_id").alias("contact_person_id")) \
+        .agg(F.min_by("primary_contact_name", "customer_id").alias("contact_name"))
     out = lines.join(items, "stock_item_id").join(geo, "customer_id").join(contacts, "contact_person_id")
     return conform(out, "order_line_id bigint, order_id bigint, stock_item_name string, quantity int, "
                         "address1 string, address2 string, city_name string, state string, country_name string, "
