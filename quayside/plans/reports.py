@@ -381,6 +381,30 @@ def supplier_receipts_by_year(spark: SparkSession, folder: str) -> DataFrame:
                    "n_receipts bigint, n_without_po bigint")
 
 
+def supplier_delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per supplier and order year: purchase orders, received orders, on-time orders, mean days late.
+
+    An order is received when the ledger holds a receipt (positive quantity) for it; its
+    delivery date is the date of the first receipt. On time means on or before the
+    expected delivery date; days late (negative when early) are averaged over received
+    orders that have an expected date. Receipts are reduced to one row per purchase
+    order before the join.
+    """
+    receipts = tables.stock_moves(spark, folder, where=F.col("purchase_order_id").isNotNull() & (F.col("quantity") > 0)) \
+        .groupBy("purchase_order_id").agg(F.to_date(F.min("transaction_occurred_when")).alias("received_on"))
+    po = tables.purchase_orders(spark, folder).select("purchase_order_id", "supplier_id", "order_date",
+                                                      "expected_delivery_date")
+    late = F.datediff("received_on", "expected_delivery_date")
+    per = po.join(receipts, "purchase_order_id", "left").groupBy("supplier_id", F.year("order_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("n_orders"), F.count("received_on").alias("n_received"),
+        F.count_if(F.col("received_on") <= F.col("expected_delivery_date")).alias("n_on_time"),
+        F.avg(late).alias("avg_days_late"))
+    sup = tables.trade_suppliers(spark, folder).select("supplier_id", "supplier_name")
+    return conform(per.join(F.broadcast(sup), "supplier_id", "left"),
+                   "supplier_id bigint, supplier_name string, year int, n_orders bigint, n_received bigint, "
+                   "n_on_time bigint, avg_days_late double")
+
+
 # --------------------------------------------------------------------------- stock
 
 def long_descriptions(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:

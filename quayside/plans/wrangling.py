@@ -79,7 +79,7 @@ def contacts_clean_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def contacts_positional_phone_copy(spark: SparkSession, folder: str) -> DataFrame:
-    """The original merge: later files take the first file's cleaned phones by row position.
+    """The positional merge: later files take the first file's cleaned phones by row position.
 
     Files are ordered by landing time and id. Row i of every later file gets the phone
     of row i of the first file (NULL past its end); the first file keeps its own.
