@@ -105,7 +105,13 @@ class LoadTable:
         """Point the catalog name at the current state."""
         if self.version == 0:
             return
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        if self.spark.catalog.tableExists(self.name):
+            existing = self.spark.catalog.getTable(self.name)
+            if existing.tableType not in ("EXTERNAL", "TEMPORARY"):
+                # Dropping a managed table would delete its data; never do that here.
+                raise ValueError(f"{self.name} exists as a {existing.tableType} table; not replacing it")
+            # Dropping an external table removes the catalog entry only, never files.
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
         parts = f" PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         self.spark.sql(f"CREATE TABLE {self.name} ({cols}) USING parquet{parts} LOCATION '{self.location()}'")

@@ -132,3 +132,15 @@ def test_resolve_chains_matches_walk(spark):
     links = spark.createDataFrame(list(nxt.items()), "node long, nxt long")
     got = {r.node: (r.root, r.dist) for r in resolve_chains(links).collect()}
     assert got == {n: _walk(nxt, n) for n in nxt}
+
+
+def test_registration_never_replaces_a_managed_table(spark, scratch_dir):
+    from quayside.sources.store import LoadTable
+    spark.sql("DROP TABLE IF EXISTS keep_me")
+    spark.sql("CREATE TABLE keep_me (x int) USING parquet")
+    spark.sql("INSERT INTO keep_me VALUES (1)")
+    table = LoadTable(spark, "keep_me", f"{scratch_dir}/t", "x int")
+    with pytest.raises(ValueError):
+        table.replace(spark.createDataFrame([(2,)], "x int"))
+    assert [r.x for r in spark.table("keep_me").collect()] == [1]
+    spark.sql("DROP TABLE keep_me")
