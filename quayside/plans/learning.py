@@ -162,15 +162,14 @@ def smooth_forecast(series: pd.DataFrame, horizon: int = 4) -> pd.DataFrame:
     The smoothing factor is the grid value with the smallest one-step-ahead squared error.
     """
     series = series.sort_values("week_start")
-    y = series["quantity"].to_numpy(dtype=float)
-    best_alpha, best_err, best_level = SMOOTHING_GRID[0], np.inf, float(y[0]) if len(y) else 0.0
+    y = series["quantity"].astype(float).reset_index(drop=True)
+    best_alpha, best_err, best_level = SMOOTHING_GRID[0], np.inf, float(y.iloc[0]) if len(y) else 0.0
     for a in SMOOTHING_GRID:
-        level, err = y[0], 0.0
-        for v in y[1:]:
-            err += (v - level) ** 2
-            level = a * v + (1 - a) * level
+        # level[t] = a * y[t] + (1 - a) * level[t - 1], level[0] = y[0]; level[t - 1] forecasts y[t].
+        level = y.ewm(alpha=a, adjust=False).mean().to_numpy()
+        err = float(np.sum((y.to_numpy()[1:] - level[:-1]) ** 2))
         if err < best_err:
-            best_alpha, best_err, best_level = a, err, level
+            best_alpha, best_err, best_level = a, err, float(level[-1])
     last = pd.Timestamp(series["week_start"].iloc[-1])
     weeks = [(last + pd.Timedelta(days=7 * h)).date() for h in range(1, horizon + 1)]
     return pd.DataFrame({

@@ -213,13 +213,14 @@ class MovieRefinement:
         _, quarantined = split_clean_quarantine(self._transformed())
         self.bronze.replace(mark_status(self.bronze.read(), quarantined, "quarantined"))
 
-    def _repaired(self) -> DataFrame:
-        return repair(self.bronze.read().filter(F.col("status") == "quarantined"))
+    def repaired_rows(self) -> DataFrame:
+        """Silver rows repaired from the bronze records currently quarantined."""
+        return silver_columns(repair(self.bronze.read().filter(F.col("status") == "quarantined")))
 
     def _repair_append(self, landed: DataFrame) -> None:
         # Copy-on-write append: the new silver version holds old rows plus repaired rows,
         # so a stop mid-write leaves the previous silver current.
-        self.silver.replace(self.silver.read().unionByName(silver_columns(self._repaired())))
+        self.silver.replace(self.silver.read().unionByName(self.repaired_rows()))
 
     def _mark_repaired(self, landed: DataFrame) -> None:
         # Repaired records are the quarantined ones; mark them loaded.
@@ -244,17 +245,20 @@ def movie_silver_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def movie_quarantine_repair(spark: SparkSession, folder: str) -> DataFrame:
-    """The repaired rows appended to silver for the quarantined records."""
-    job = MovieRefinement(spark, new_run_dir(spark, "movie_quarantine_repair"))
+    """The repaired rows appended to silver for the quarantined records.
+
+    The job runs up to the quarantine status update, the repaired rows are fixed with a
+    checkpoint, and the job then resumes to append them and mark their bronze rows loaded.
+    """
+    work = new_run_dir(spark, "movie_quarantine_repair")
+    landed = _landed(spark, folder)
     try:
-        job.run(_landed(spark, folder), stop_after="mark_quarantined")
+        MovieRefinement(spark, work).run(landed, stop_after="mark_quarantined")
     except StopRequested:
         pass
-    repaired = cut_lineage(silver_columns(job._repaired()))
-    job._repair_append(None)
-    job._record("repair_append")
-    job._mark_repaired(None)
-    job._record("mark_repaired")
+    job = MovieRefinement(spark, work)
+    repaired = cut_lineage(job.repaired_rows())
+    job.run(landed)
     return repaired
 
 
