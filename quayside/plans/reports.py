@@ -432,6 +432,34 @@ def stock_on_hand_as_of(spark: SparkSession, folder: str, as_of: str = "2016-01-
     return conform(out, "stock_item_id bigint, stock_item_name string, on_hand decimal(28,3), n_moves bigint")
 
 
+def item_stock_cover(spark: SparkSession, folder: str, as_of: str = "2016-01-01 00:00:00",
+                     weeks: int = 12) -> DataFrame:
+    """Weeks of stock cover per catalog item at ``as_of``.
+
+    on_hand is the ledger balance before ``as_of``; avg_weekly_demand is the quantity
+    ordered on orders dated in the ``weeks`` weeks before ``as_of``, divided by ``weeks``;
+    weeks_of_cover is on_hand / avg_weekly_demand, NULL without demand. Ledger and line
+    aggregates are reduced per item before joining the catalog.
+    """
+    t = ts_ntz(as_of)
+    end = F.to_date(t)
+    start = F.date_sub(end, 7 * weeks)
+    on_hand = tables.stock_moves(spark, folder, where=F.col("transaction_occurred_when") < t) \
+        .groupBy("stock_item_id").agg(F.sum("quantity").alias("on_hand"))
+    recent = tables.orders(spark, folder, where=(F.col("order_date") >= start) & (F.col("order_date") < end)) \
+        .select("order_id")
+    demand = tables.order_lines(spark, folder).join(recent, "order_id", "left_semi") \
+        .groupBy("stock_item_id").agg((F.sum("quantity") / F.lit(float(weeks))).alias("avg_weekly_demand"))
+    items = tables.stock_catalog(spark, folder).select("stock_item_id", "stock_item_name")
+    out = items.join(on_hand, "stock_item_id", "left").join(demand, "stock_item_id", "left").select(
+        "stock_item_id", "stock_item_name", F.coalesce("on_hand", F.lit(0)).alias("on_hand"),
+        F.coalesce("avg_weekly_demand", F.lit(0.0)).alias("avg_weekly_demand"))
+    out = out.withColumn("weeks_of_cover", F.when(F.col("avg_weekly_demand") > 0,
+                                                  F.col("on_hand").cast("double") / F.col("avg_weekly_demand")))
+    return conform(out, "stock_item_id bigint, stock_item_name string, on_hand decimal(28,3), "
+                        "avg_weekly_demand double, weeks_of_cover double")
+
+
 def stock_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Bought, sold and remaining quantity per stock group with both movements."""
     q = F.col("quantity")
