@@ -31,7 +31,9 @@ def title_runs(col: Column | str) -> Column:
     word after white space, so it would give ``O'neil``.
     """
     c = F.col(col) if isinstance(col, str) else col
-    runs = F.regexp_extract_all(c, F.lit(r"(\p{L}+|[^\p{L}]+)"), 1)
+    # A run is a stretch of cased letters (upper, lower or title case); anything else,
+    # including letters without case, separates runs.
+    runs = F.regexp_extract_all(c, F.lit(r"([\p{Lu}\p{Ll}\p{Lt}]+|[^\p{Lu}\p{Ll}\p{Lt}]+)"), 1)
     capitalised = F.transform(
         runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30)))
     )

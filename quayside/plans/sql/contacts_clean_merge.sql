@@ -7,7 +7,7 @@ c as (
   select list_transform(range(1, 6), lambda i: nullif(regexp_replace(x[i], '^[\t\n\x0B\f\r\x{85}\p{Z}\x{1c}-\x{1f}]+|[\t\n\x0B\f\r\x{85}\p{Z}\x{1c}-\x{1f}]+$', '', 'g'), '')) as v
   from d
 )
-select array_to_string(list_transform(regexp_extract_all(v[1], '(\pL+|\PL+)'), lambda w: upper(w[1]) || lower(w[2:])), '') as first_name,
-       array_to_string(list_transform(regexp_extract_all(v[2], '(\pL+|\PL+)'), lambda w: upper(w[1]) || lower(w[2:])), '') as last_name,
+select array_to_string(list_transform(regexp_extract_all(v[1], '([\p{Lu}\p{Ll}\p{Lt}]+|[^\p{Lu}\p{Ll}\p{Lt}]+)'), lambda w: upper(w[1]) || lower(w[2:])), '') as first_name,
+       array_to_string(list_transform(regexp_extract_all(v[2], '([\p{Lu}\p{Ll}\p{Lt}]+|[^\p{Lu}\p{Ll}\p{Lt}]+)'), lambda w: upper(w[1]) || lower(w[2:])), '') as last_name,
        v[3] as email, nullif(replace(v[4], '-', ''), '') as phone, v[5] as address
 from c
