@@ -108,6 +108,9 @@ def train_and_score(features: DataFrame, id_col: str = "invoice_id",
     # once so the passes do not re-run its joins and JSON parsing.
     marked = cut_lineage(features.withColumn("is_holdout", _holdout(id_col)))
     train = marked.filter(F.col("label").isNotNull() & ~F.col("is_holdout"))
+    if train.select("label").distinct().count() < 2:
+        # Nothing to learn from (no outcomes, or only one kind): every row keeps a NULL score.
+        return marked.withColumn("failure_probability", F.lit(None).cast("double")), None
     model = Pipeline(stages=featurize + [lr]).fit(train)
     scored = model.transform(marked).withColumn("failure_probability", vector_to_array("probability")[1])
     test = scored.filter(F.col("label").isNotNull() & F.col("is_holdout"))

@@ -70,3 +70,11 @@ def test_forecast_beats_last_value_on_held_out_weeks(spark, sf001):
     mae_model = (joined["forecast_quantity"] - joined["quantity"]).abs().mean()
     mae_naive = (joined["naive"] - joined["quantity"]).abs().mean()
     assert mae_model <= mae_naive
+
+
+def test_classifier_without_outcomes_scores_null(spark):
+    cols = ["invoice_id"] + learning.NUMERIC_FEATURES + ["customer_category", "label"]
+    rows = [(i, 1.0, 1.0, 0.0, 0.0, 1.0, 3.0, 2.0, 5.0, 3.0, 6.0, 1.0, "Retail", None) for i in range(5)]
+    scored, auc = learning.train_and_score(spark.createDataFrame(rows, ", ".join(
+        f"{c} {'bigint' if c == 'invoice_id' else 'string' if c == 'customer_category' else 'double'}" for c in cols)))
+    assert auc is None and [r.failure_probability for r in scored.collect()] == [None] * 5
