@@ -177,7 +177,7 @@ class MovieRefinement:
 
     # ---------------------------------------------------------------- steps
     def run(self, landed: DataFrame, stop_after: str | None = None) -> DataFrame:
-        """Run (or resume) the job; return the final silver table."""
+        """Run (or resume) the job over landed_files rows or read records; return the final silver."""
         for step in STEPS:
             if step in self.done:
                 continue
@@ -188,7 +188,10 @@ class MovieRefinement:
         return self.silver.read()
 
     def _ingest_bronze(self, landed: DataFrame) -> None:
-        self.bronze.replace(bronze_rows(movie_records(landed)))
+        # The source is either landed_files rows or records already read from files
+        # (``sources.files.read_movie_files``).
+        records = landed if "col" in landed.columns else movie_records(landed)
+        self.bronze.replace(bronze_rows(records))
 
     def _bronze_new(self) -> DataFrame:
         return self.bronze.read().filter(F.col("status") == "new")

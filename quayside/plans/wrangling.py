@@ -18,6 +18,7 @@ from quayside.operators.ranking import with_positions
 from quayside.plans.model import conform
 from quayside.plans.refinement import movie_records
 from quayside.session import new_run_dir
+from quayside.sources.files import write_csv, write_json_records
 from quayside.sources import tables
 
 # Header of a contact file, in order.
@@ -62,12 +63,6 @@ def _contact_files(spark: SparkSession, folder: str) -> DataFrame:
     return tables.landed_files(spark, folder).filter(F.col("feed") == "contact_tsv")
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write one CSV output (a folder of part files) with a header and no index column."""
-    df.write.mode("errorifexists").option("header", True).option("ignoreLeadingWhiteSpace", False) \
-        .option("ignoreTrailingWhiteSpace", False).csv(path)
-
-
 def contacts_clean_merge(spark: SparkSession, folder: str) -> DataFrame:
     """All landed contact files cleaned and appended into one CSV output, duplicates kept."""
     cleaned = clean_contacts(contact_lines(_contact_files(spark, folder))).select(*CONTACT_COLUMNS)
@@ -122,7 +117,7 @@ def json_shard_export(spark: SparkSession, folder: str, n_shards: int = 8) -> Da
     n = positioned.count()
     sharded = assign_shards(positioned, n, n_shards)
     out = f"{new_run_dir(spark, 'json_shard_export')}/shards"
-    sharded.select("shard", "col.*").write.partitionBy("shard").option("ignoreNullFields", False).json(out)
+    write_json_records(sharded.select("shard", "col.*"), out, partition_by=["shard"])
     record = F.to_json("col", {"ignoreNullFields": "false"})
     return conform(sharded.select("shard", "position", record.alias("record")),
                    "shard int, position bigint, record string")
