@@ -265,6 +265,16 @@ def movie_quarantine_repair(spark: SparkSession, folder: str) -> DataFrame:
     return repaired
 
 
+def movie_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The bronze table after ingesting every landed movie record: status 'new', one row each."""
+    job = MovieRefinement(spark, new_run_dir(spark, "movie_bronze_ingest"))
+    try:
+        job.run(_landed(spark, folder), stop_after="ingest_bronze")
+    except StopRequested:
+        pass
+    return job.bronze.read()
+
+
 def movie_genre_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The genre lookup table written from the new bronze records, sorted by id."""
     job = MovieRefinement(spark, new_run_dir(spark, "movie_genre_lookup"))

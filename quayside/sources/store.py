@@ -56,6 +56,7 @@ class LoadTable:
         # Folder of each written version; names carry a random token so a version
         # folder left half-written by a stopped run is never reused.
         self.paths: dict[int, str] = {}
+        self._registered_at: str | None = None
         # Columns to range-cluster rows on before a partitioned write: the partition
         # column first, then an id, so each partition is written by few tasks (few files)
         # while a very large partition is still split across tasks.
@@ -105,6 +106,12 @@ class LoadTable:
         """Point the catalog name at the current state."""
         if self.version == 0:
             return
+        if self._registered_at == self.location() and self.spark.catalog.tableExists(self.name):
+            # Same folder: new files or partitions only need the catalog's listing refreshed.
+            if self.partition_by:
+                self.spark.catalog.recoverPartitions(self.name)
+            self.spark.catalog.refreshTable(self.name)
+            return
         if self.spark.catalog.tableExists(self.name):
             existing = self.spark.catalog.getTable(self.name)
             if existing.tableType not in ("EXTERNAL", "TEMPORARY"):
@@ -117,6 +124,7 @@ class LoadTable:
         self.spark.sql(f"CREATE TABLE {self.name} ({cols}) USING parquet{parts} LOCATION '{self.location()}'")
         if self.partition_by:
             self.spark.catalog.recoverPartitions(self.name)
+        self._registered_at = self.location()
 
     # ------------------------------------------------------------------ changes
     def create(self) -> "LoadTable":

@@ -93,6 +93,12 @@ def test_pipeline_rules(spark, movie_folder):
     assert lookup == [(1, "Drama"), (3, "Comedy"), (4, "Drama "), (7, "X")]
 
 
+def test_bronze_holds_every_landed_record(spark, movie_folder):
+    bronze = refinement.movie_bronze_ingest(spark, movie_folder).collect()
+    assert len(bronze) == 6 + 2 + 6                               # a.json landed twice, b.json once
+    assert {r.status for r in bronze} == {"new"} and {r.datasource for r in bronze} == {"a.json", "b.json"}
+
+
 @pytest.mark.parametrize("stop", refinement.STEPS[:-1])
 def test_pipeline_resume_equals_one_run(spark, movie_folder, stop):
     files = spark.read.parquet(os.path.join(movie_folder, "landed_files.parquet"))
