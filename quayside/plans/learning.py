@@ -1,9 +1,10 @@
 """Models over the trade tables: delivery-failure risk and weekly item demand.
 
 Both train and score on Spark: features are built with DataFrame expressions, the
-classifier is Spark ML's distributed logistic regression, and the forecast smooths each
-item's weekly series inside ``applyInPandas`` — a series is one row per week (bounded by
-the calendar, not by data volume), built from a partial aggregate over order lines.
+classifier is Spark ML's distributed logistic regression, and the forecast smooths the
+weekly series of each item partition inside ``mapInPandas`` — a series is one row per
+week (bounded by the calendar, not by data volume), built from a partial aggregate over
+order lines.
 """
 
 from __future__ import annotations
@@ -180,9 +181,59 @@ def smooth_forecast(series: pd.DataFrame, horizon: int = 4) -> pd.DataFrame:
         "horizon": list(range(1, horizon + 1)), "forecast_quantity": best_level, "alpha": best_alpha})
 
 
+def smooth_forecast_many(frame: pd.DataFrame, horizon: int = 4) -> pd.DataFrame:
+    """``smooth_forecast`` for many items at once, vectorised across items and factors.
+
+    Every series ends at the same last week (the zero-filled calendar), so the series are
+    right-aligned in one matrix; the recursion runs once over the weeks with each item's
+    own start, for all smoothing factors together.
+    """
+    if frame.empty:
+        return pd.DataFrame(columns=["stock_item_id", "week_start", "horizon", "forecast_quantity", "alpha"])
+    frame = frame.sort_values(["stock_item_id", "week_start"])
+    weeks = pd.to_datetime(frame["week_start"])
+    last = weeks.max()
+    lag = ((last - weeks).dt.days // 7).to_numpy()
+    items, idx = np.unique(frame["stock_item_id"].to_numpy(), return_inverse=True)
+    width = int(lag.max()) + 1
+    y = np.zeros((len(items), width))
+    col = width - 1 - lag
+    y[idx, col] = frame["quantity"].to_numpy(dtype=float)
+    start = np.full(len(items), width, dtype=int)
+    np.minimum.at(start, idx, col)
+    alphas = np.asarray(SMOOTHING_GRID)[None, :]
+    level = np.zeros((len(items), alphas.shape[1]))
+    err = np.zeros_like(level)
+    for t in range(width):
+        v = y[:, t][:, None]
+        first = (start == t)[:, None]
+        active = (start < t)[:, None]
+        err += np.where(active, (v - level) ** 2, 0.0)
+        level = np.where(first, v, np.where(active, alphas * v + (1 - alphas) * level, level))
+    best = np.argmin(err, axis=1)              # first factor wins ties, as in the single-series loop
+    rows = np.arange(len(items))
+    out = pd.DataFrame({
+        "stock_item_id": np.repeat(items, horizon),
+        "week_start": np.tile([(last + pd.Timedelta(days=7 * h)).date() for h in range(1, horizon + 1)], len(items)),
+        "horizon": np.tile(np.arange(1, horizon + 1), len(items)),
+        "forecast_quantity": np.repeat(level[rows, best], horizon),
+        "alpha": np.repeat(alphas[0, best], horizon),
+    })
+    return out
+
+
 def forecast_weekly_demand(weekly: DataFrame, horizon: int = 4) -> DataFrame:
-    """Per item, ``horizon`` weeks of forecast quantity from its weekly series."""
-    return weekly.groupBy("stock_item_id").applyInPandas(lambda pdf: smooth_forecast(pdf, horizon), FORECAST_SCHEMA)
+    """Per item, ``horizon`` weeks of forecast quantity from its weekly series.
+
+    Series are hash-partitioned by item (a series is one row per week), and each
+    partition is smoothed in one vectorised pass rather than one Python call per item.
+    """
+    def per_partition(batches):
+        frames = [b for b in batches if not b.empty]
+        if frames:
+            yield smooth_forecast_many(pd.concat(frames, ignore_index=True), horizon)
+
+    return weekly.repartition("stock_item_id").mapInPandas(per_partition, FORECAST_SCHEMA)
 
 
 def weekly_item_demand_forecast(spark: SparkSession, folder: str, horizon: int = 4) -> DataFrame:

@@ -78,3 +78,19 @@ def test_classifier_without_outcomes_scores_null(spark):
     scored, auc = learning.train_and_score(spark.createDataFrame(rows, ", ".join(
         f"{c} {'bigint' if c == 'invoice_id' else 'string' if c == 'customer_category' else 'double'}" for c in cols)))
     assert auc is None and [r.failure_probability for r in scored.collect()] == [None] * 5
+
+
+def test_vectorised_smoothing_equals_per_series():
+    # Made-up series of different lengths that all end in the same week.
+    rng = np.random.default_rng(4)
+    end = dt.date(2016, 12, 26)
+    frames = []
+    for item, n in [(1, 30), (2, 5), (3, 1), (4, 52)]:
+        weeks = [end - dt.timedelta(days=7 * (n - 1 - i)) for i in range(n)]
+        frames.append(pd.DataFrame({"stock_item_id": item, "week_start": weeks, "quantity": rng.poisson(9, n).astype(float)}))
+    many = learning.smooth_forecast_many(pd.concat(frames), horizon=3).sort_values(["stock_item_id", "horizon"])
+    single = pd.concat([learning.smooth_forecast(f, horizon=3) for f in frames]).sort_values(["stock_item_id", "horizon"])
+    assert list(many["stock_item_id"]) == list(single["stock_item_id"])
+    assert list(many["week_start"]) == list(single["week_start"])
+    assert np.allclose(many["forecast_quantity"].to_numpy(), single["forecast_quantity"].to_numpy())
+    assert list(many["alpha"]) == list(single["alpha"])
