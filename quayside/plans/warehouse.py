@@ -452,8 +452,8 @@ ORDER_LINE_SCHEMA = (
 UPSERT_BUCKETS = 64
 
 
-def line_target(spark: SparkSession, root: str, buckets: int = UPSERT_BUCKETS) -> LoadTable:
-    """Order-line target partitioned into hash buckets of ``order_line_id``."""
+def line_target(spark: SparkSession, root: str) -> LoadTable:
+    """Order-line target partitioned into hash buckets of ``order_line_id`` (see ``upsert_latest``)."""
     return LoadTable(spark, "order_line_target", f"{root}/order_lines",
                      ORDER_LINE_SCHEMA + ", id_bucket int", partition_by=["id_bucket"])
 
