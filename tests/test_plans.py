@@ -1,4 +1,7 @@
-"""Plan shape: filters reach the scan, columns are pruned, no Python in report plans."""
+"""Plan shape: filters reach the scan, columns are pruned, no Python or global windows in report plans."""
+
+import inspect
+import re
 
 import pytest
 
@@ -40,3 +43,18 @@ def test_line_scan_reads_only_needed_columns(spark, sf001, plan_of):
 def test_reports_stay_in_the_jvm(spark, sf001, plan_of, job):
     plan = plan_of(job(spark, sf001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+UNPARTITIONED_WINDOW = re.compile(r"windowspecdefinition\([^,()]*(ASC|DESC)")
+
+
+@pytest.mark.parametrize("job", [j for name, j in inspect.getmembers(reports, inspect.isfunction)
+                                 if not name.startswith("_") and j.__module__ == reports.__name__
+                                 and name != "invoice_page"])
+def test_no_report_windows_over_all_rows(spark, sf001, plan_of, job):
+    # Only the page query numbers rows globally, and only the offset + size rows it keeps.
+    assert not UNPARTITIONED_WINDOW.search(plan_of(job(spark, sf001)))
+
+
+def test_window_check_detects_a_global_window(spark, sf001, plan_of):
+    assert UNPARTITIONED_WINDOW.search(plan_of(reports.invoice_page(spark, sf001)))
