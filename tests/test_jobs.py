@@ -271,3 +271,29 @@ def test_top_items_include_the_best_seller(spark, sf001):
         .groupBy("stock_item_id").count().orderBy(F.desc("count")).collect()
     assert len(got) == min(20, len(exact))
     assert got[0].stock_item_id == exact[0].stock_item_id and got[0].n_lines == exact[0]["count"]
+
+
+def test_lead_time_mean_truncates_toward_zero(spark, scratch_dir):
+    # Made-up suppliers and purchase orders: lead times (1, 2) and (-1, -2) in two states.
+    day = dt.date(2014, 3, 1)
+    write_table(spark, scratch_dir, "geo_cities", [
+        {"city_id": c, "city_name": f"C{c}", "state_province_code": s, "state_province_name": s, "country_name": "X",
+         "valid_from": dt.datetime(2010, 1, 1), "valid_to": dt.datetime(9999, 12, 31)} for c, s in [(1, "AA"), (2, "BB")]])
+    write_table(spark, scratch_dir, "trade_suppliers", [
+        {"supplier_id": s, "supplier_name": f"S{s}", "supplier_category": "x", "delivery_city_id": s,
+         "phone_number": "1", "payment_days": 30} for s in (1, 2)])
+    pos = [(1, 1, 1), (2, 1, 2), (3, 2, -1), (4, 2, -2), (5, 2, None)]
+    write_table(spark, scratch_dir, "purchase_orders", [
+        {"purchase_order_id": i, "supplier_id": s, "order_date": day, "delivery_method_id": 1, "contact_person_id": 1,
+         "expected_delivery_date": day + dt.timedelta(days=d) if d is not None else None, "is_order_finalized": True,
+         "last_edited_by": 1, "last_edited_when": dt.datetime(2014, 3, 1)} for i, s, d in pos])
+    got = {r.state_province_code: r.days for r in reports.lead_time_by_state(spark, scratch_dir).collect()}
+    assert got == {"AA": 1, "BB": -1}
+
+
+def test_budget_floor_keeps_null(spark):
+    recs = spark.createDataFrame(
+        [(movie(i, 10, None, budget=b),) for i, b in enumerate([0.0, 1.0e6, 1.0e6 + 1, None])],
+        "col " + refinement.MOVIE_RECORD.simpleString())
+    got = {r.Id: r.Budget for r in refinement.silver_transform(recs).collect()}
+    assert got == {0: 1.0e6, 1: 1.0e6, 2: 1.0e6 + 1, 3: None}
