@@ -12,5 +12,5 @@ _SQL_DIR = Path(__file__).with_name("sql")
 
 
 def sql_text(name: str) -> str:
-    """The reference SQL text (DuckDB dialect) stating what job ``name`` returns."""
+    """The SQL statement (DuckDB dialect) of what job ``name`` returns."""
     return (_SQL_DIR / f"{name}.sql").read_text()
