@@ -76,3 +76,19 @@ def cycle_minimum(links: DataFrame, cyclic: DataFrame) -> DataFrame:
     on_cycle = state.select("node", "ptr")
     mins = state.select(F.col("node").alias("ptr"), F.col("mn").alias("cycle_min"))
     return on_cycle.join(mins, "ptr").select("node", "cycle_min")
+
+
+def resolve_chains_cycles_to_minimum(links: DataFrame) -> DataFrame:
+    """Like ``resolve_chains``, but a walk that enters a cycle ends at the cycle's smallest node.
+
+    ``dist`` then counts the links followed until that node is first reached. Cycles are
+    cut at their smallest member and the affected nodes are resolved again.
+    """
+    first = resolve_chains(links)
+    cyclic = first.filter(F.col("root").isNull()).select("node")
+    if cyclic.isEmpty():
+        return first
+    mins = cycle_minimum(links, cyclic)
+    cut = links.join(cyclic, "node", "left_semi").join(mins, "node").select(
+        "node", F.when(F.col("node") == F.col("cycle_min"), F.lit(None)).otherwise(F.col("nxt")).alias("nxt"))
+    return first.filter(F.col("root").isNotNull()).unionByName(resolve_chains(cut))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.chains import cycle_minimum, resolve_chains
+from quayside.operators.chains import resolve_chains, resolve_chains_cycles_to_minimum
 from quayside.plans.model import conform, current_customers
 from quayside.sources import tables
 
@@ -40,16 +40,7 @@ def bill_to_account_roots(spark: SparkSession, folder: str) -> DataFrame:
     known = cur.select(F.col("node").alias("b"))
     links = cur.join(known.withColumn("_k", F.lit(True)), "b", "left").select(
         "node", F.when(F.col("_k") & (F.col("b") != F.col("node")), F.col("b")).alias("nxt"))
-    first = resolve_chains(links)
-    cyclic = first.filter(F.col("root").isNull()).select("node")
-    if cyclic.isEmpty():
-        resolved = first
-    else:
-        mins = cycle_minimum(links, cyclic)
-        # Cut each cycle at its smallest member, then resolve the cyclic part again.
-        cut = links.join(cyclic, "node", "left_semi").join(mins, "node").select(
-            "node", F.when(F.col("node") == F.col("cycle_min"), F.lit(None)).otherwise(F.col("nxt")).alias("nxt"))
-        resolved = first.filter(F.col("root").isNotNull()).unionByName(resolve_chains(cut))
+    resolved = resolve_chains_cycles_to_minimum(links)
     return conform(resolved.select(F.col("node").alias("customer_id"), F.col("root").alias("paying_customer_id"),
                                    F.col("dist").alias("hops")),
                    "customer_id bigint, paying_customer_id bigint, hops int")

@@ -144,3 +144,30 @@ def test_registration_never_replaces_a_managed_table(spark, scratch_dir):
         table.replace(spark.createDataFrame([(2,)], "x int"))
     assert [r.x for r in spark.table("keep_me").collect()] == [1]
     spark.sql("DROP TABLE keep_me")
+
+
+def _walk_to_cycle_minimum(nxt: dict, node):
+    path, cur = [node], node
+    while nxt.get(cur) is not None:
+        cur = nxt[cur]
+        if cur in path:
+            cycle = path[path.index(cur):]
+            m = min(cycle)
+            return m, path.index(m)
+        path.append(cur)
+    return cur, len(path) - 1
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_chains_on_random_graphs(spark, seed):
+    # Random functional graphs: each node points to a random node or ends its chain.
+    from quayside.operators.chains import resolve_chains_cycles_to_minimum
+    rnd = random.Random(seed)
+    n = 300
+    nxt = {i: (rnd.randrange(n) if rnd.random() < 0.85 else None) for i in range(n)}
+    nxt = {k: (None if v == k else v) for k, v in nxt.items()}
+    links = spark.createDataFrame(list(nxt.items()), "node long, nxt long")
+    plain = {r.node: (r.root, r.dist) for r in resolve_chains(links).collect()}
+    assert plain == {k: _walk(nxt, k) for k in nxt}
+    cyc = {r.node: (r.root, r.dist) for r in resolve_chains_cycles_to_minimum(links).collect()}
+    assert cyc == {k: _walk_to_cycle_minimum(nxt, k) for k in nxt}
