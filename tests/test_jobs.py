@@ -297,3 +297,16 @@ def test_budget_floor_keeps_null(spark):
         "col " + refinement.MOVIE_RECORD.simpleString())
     got = {r.Id: r.Budget for r in refinement.silver_transform(recs).collect()}
     assert got == {0: 1.0e6, 1: 1.0e6, 2: 1.0e6 + 1, 3: None}
+
+
+def test_invoice_page_past_the_end(spark, scratch_dir):
+    # Made-up invoices: fewer rows than the page offset.
+    write_table(spark, scratch_dir, "invoices", [
+        {"invoice_id": i, "customer_id": 1, "bill_to_customer_id": 1, "order_id": i, "delivery_method_id": 1,
+         "contact_person_id": 1, "accounts_person_id": 1, "salesperson_person_id": 1, "packed_by_person_id": 1,
+         "invoice_date": dt.date(2013, 1, 1 + i % 20), "customer_purchase_order_number": "x", "is_credit_note": False,
+         "delivery_instructions": "x", "total_dry_items": 1, "total_chiller_items": 0,
+         "last_edited_when": dt.datetime(2013, 1, 1)} for i in range(30)])
+    assert reports.invoice_page(spark, scratch_dir).count() == 0
+    page = reports.invoice_page(spark, scratch_dir, offset=25, size=50).collect()
+    assert [r.position for r in page] == [26, 27, 28, 29, 30]

@@ -171,3 +171,8 @@ def test_chains_on_random_graphs(spark, seed):
     assert plain == {k: _walk(nxt, k) for k in nxt}
     cyc = {r.node: (r.root, r.dist) for r in resolve_chains_cycles_to_minimum(links).collect()}
     assert cyc == {k: _walk_to_cycle_minimum(nxt, k) for k in nxt}
+
+
+def test_positions_of_an_empty_input(spark):
+    empty = spark.createDataFrame([], "k int, id int")
+    assert with_positions(empty, [F.col("k"), F.col("id")]).count() == 0
