@@ -25,18 +25,27 @@ CELL_ROWS = 1024
 PairFinder = Callable[[np.ndarray, pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
-def link_buckets(items: DataFrame, find_pairs: PairFinder) -> DataFrame:
-    """(bucket long, node long, payload) -> (a, b): links that connect what ``find_pairs`` links.
+def link_buckets(items: DataFrame, find_pairs: PairFinder, payloads: DataFrame | None = None) -> DataFrame:
+    """(bucket long, node long) -> (a, b): links that connect what ``find_pairs`` links.
 
-    Items alone in their bucket leave before anything else is shuffled. A node may be in many
-    buckets; the same link may then be returned more than once.
+    ``payloads`` (node, payload) holds what the pairs are judged by, if that isn't the node
+    itself; a node may be repeated there. Items alone in their bucket leave first, so only
+    the payloads of the others move. A node may be in many buckets; the same link may then
+    be returned more than once.
     """
     sizes = items.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     blocks = F.ceil(F.col("size") / F.lit(CELL_ROWS)).cast("int")
     own = F.pmod(F.hash("node"), F.col("blocks"))
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: (b != F.col("own")) | (F.col("blocks") == 1))
-    cells = (items.join(sizes, "bucket").withColumn("blocks", blocks).withColumn("own", own)
-             .withColumn("other", F.explode(others))
+    shared = items.join(sizes, "bucket")
+    if payloads is None:
+        shared = shared.withColumn("payload", F.col("node"))
+    else:
+        shared = cut_lineage(shared)
+        needed = payloads.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
+            F.first("payload").alias("payload"))
+        shared = shared.join(needed, "node")
+    cells = (shared.withColumn("blocks", blocks).withColumn("own", own).withColumn("other", F.explode(others))
              .select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
                      "node", "payload"))
 

@@ -87,7 +87,7 @@ def _buckets(distinct: DataFrame, distance: int) -> DataFrame:
     masks = [a | b for a, b in combinations(blocks, 2)]
     keys = F.array(*(F.xxhash64(F.lit(k), F.col("node").bitwiseAND(F.lit(m - (m >> 63 << 64))))
                      for k, m in enumerate(masks)))
-    return distinct.select(F.explode(keys).alias("bucket"), "node", F.col("node").alias("payload"))
+    return distinct.select(F.explode(keys).alias("bucket"), "node")
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:

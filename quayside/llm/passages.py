@@ -146,9 +146,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "passages")
     text_units(docs).write.parquet(path)
     units = spark.read.parquet(path)
-    paragraphs = units.filter("bands is not null").groupBy("node").agg(F.first("bands").alias("bands"),
-                                                                      F.first("shingles").alias("payload"))
-    links = link_buckets(paragraphs.select(F.explode("bands").alias("bucket"), "node", "payload"), similar_pairs)
+    paragraphs = units.filter("bands is not null")
+    bands = paragraphs.groupBy("node").agg(F.first("bands").alias("bands")).select(F.explode("bands").alias("bucket"), "node")
+    links = link_buckets(bands, similar_pairs, paragraphs.select("node", F.col("shingles").alias("payload")))
     joined = components(links)
     nodes = units.groupBy("node").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     grouped = nodes.join(joined, "node").groupBy("root").agg(F.min("low").alias("low"), F.max("high").alias("high"))
