@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_CHUNKS = 700_000
+CACHED_CHUNKS = 1_000_000
 # White space as split patterns see it: Python's ``\\s`` without the four separator control characters.
 _RUNS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
@@ -23,27 +23,28 @@ class _Irregular(Exception):
 
 
 class _Chunks(dict):
-    """Chunk -> its ids as little-endian unsigned 32-bit integers."""
+    """Chunk -> the ids of ``before`` and the chunk, as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, tokenizer: Tokenizer, spaced: bool):
+    def __init__(self, tokenizer: Tokenizer, before: str = ""):
         super().__init__()
-        self.tokenizer, self.spaced = tokenizer, spaced
+        self.tokenizer, self.before = tokenizer, before
+        self.marks = {mark: self._encode(mark) for mark in ".,!"}
 
     def __missing__(self, chunk: str) -> bytes:
-        if self.spaced and chunk[:1] == " " and (len(chunk) == 1 or chunk[1].isspace()):
+        if self.before and (not chunk or chunk[0].isspace()):
             raise _Irregular
-        return self.add(chunk)
-
-    def add(self, chunk: str) -> bytes:
         # A letter followed by one mark at the end is cut there by every pattern: fewer distinct chunks.
-        if len(chunk) > 2 and chunk[-1] in ".,!" and chunk[-2].isalpha():
-            ids = self[chunk[:-1]] + self[chunk[-1]]
+        if len(chunk) > 1 and chunk[-1] in self.marks and chunk[-2].isalpha():
+            ids = self[chunk[:-1]] + self.marks[chunk[-1]]
         else:
-            ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = self._encode(self.before + chunk)
         if len(self) < CACHED_CHUNKS:
             self[chunk] = ids
         return ids
 
+    def _encode(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
 
 class TextEncoder:
     """Encodes texts with one tokenizer file; two kinds of split pattern are known.
@@ -57,22 +58,30 @@ class TextEncoder:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.spaced = bool(tokenizer.encode("a a", add_special_tokens=False).ids[1:] !=
-                           tokenizer.encode("a", add_special_tokens=False).ids)
-        self.chunks = _Chunks(tokenizer, self.spaced)
+        ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+        self.spaced, self.cased = ids("a a")[1:] != ids("a"), ids("A") != ids("a")
+        self.chunks, self.after_space = _Chunks(tokenizer), _Chunks(tokenizer, " ")
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers, without added special tokens."""
-        chunks = self.chunks
         if not self.spaced:
-            if "<|" not in text and text.isascii():
+            if not self.cased and "<|" not in text and _is_latin(text):
                 text = text.lower()
-            return b"".join([chunks[c] for c in text.replace("\n", " ").split(" ") if c])
+            return b"".join(map(self.chunks.__getitem__, filter(None, text.replace("\n", " ").split(" "))))
         first, *rest = text.split(" ")
         try:
-            return (chunks[first] if first else b"") + b"".join([chunks[" " + c] for c in rest])
+            return (self.chunks[first] if first else b"") + b"".join(map(self.after_space.__getitem__, rest))
         except _Irregular:
-            return b"".join([dict.get(chunks, c) or chunks.add(c) for c in _RUNS.findall(text)])
+            return b"".join(map(self.chunks.__getitem__, _RUNS.findall(text)))
+
+
+def _is_latin(text: str) -> bool:
+    """Only characters whose lower case doesn't depend on their neighbours."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
 
 
 @lru_cache(maxsize=4)
