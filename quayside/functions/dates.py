@@ -21,10 +21,6 @@ def ts_ntz(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def date_lit(value: str | dt.date) -> Column:
-    return F.lit(value if isinstance(value, dt.date) else dt.date.fromisoformat(value))
-
-
 def in_year(col: Column | str, year: int, timestamp: bool = False) -> Column:
     """``col`` falls in calendar ``year``, as a pushable half-open range."""
     c = _c(col)

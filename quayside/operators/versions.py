@@ -19,11 +19,11 @@ def current_versions(history: DataFrame, key: str, order_col: str = "valid_from"
     """One row per ``key``: the version with the largest ``order_col``, columns unchanged.
 
     Rows equal in ``key`` and ``order_col`` must be copies, which makes the pick
-    deterministic.
+    deterministic. Each column has an aggregate of its own, so the optimizer drops those a
+    job doesn't use and the scan reads only the rest.
     """
-    cols = history.columns
-    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order_col)).alias("_v")
-    return history.groupBy(key).agg(latest).select(*[F.col("_v")[c].alias(c) for c in cols])
+    latest = [F.max_by(c, order_col).alias(c) for c in history.columns if c != key]
+    return history.groupBy(key).agg(*latest).select(*history.columns)
 
 
 def valid_at(instant: Column | str, valid_from: str = "valid_from", valid_to: str = "valid_to") -> Column:

@@ -30,7 +30,7 @@ from pyspark.sql.types import (
 from quayside.functions import json as jf
 from quayside.session import cut_lineage, new_run_dir
 from quayside.sources import tables
-from quayside.sources.store import LoadTable
+from quayside.sources.store import LoadTable, folder_names
 
 # Movie record fields in file order, with their types.
 _RECORD_SCALARS = [
@@ -54,16 +54,11 @@ MIN_BUDGET = 1000000.0
 
 # --------------------------------------------------------------------------- stages
 
-def _doc_schema() -> StructType:
-    return StructType([StructField("movie", ArrayType(MOVIE_RECORD))])
-
-
 def movie_records(landed: DataFrame) -> DataFrame:
     """Typed records of readable movie files with their position keys."""
-    files = landed.filter(F.col("feed") == "movie_json") \
-        .filter(jf.variant_array(jf.parse("content"), "$.movie").isNotNull())
-    doc = F.from_json("content", _doc_schema())
-    return files.select("file_id", "file_name", "landed_at", F.posexplode(doc["movie"]).alias("idx", "col"))
+    doc = jf.document("content", f"movie array<{MOVIE_RECORD.simpleString()}>")
+    return landed.filter(F.col("feed") == "movie_json") \
+        .select("file_id", "file_name", "landed_at", F.posexplode(doc["movie"]).alias("idx", "col"))
 
 
 def bronze_rows(records: DataFrame, ingest_time=None) -> DataFrame:
@@ -124,7 +119,7 @@ def mark_status(bronze: DataFrame, batch: DataFrame, status: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- runner
 
-STEPS = ["ingest_bronze", "genre_lookup", "silver_load", "mark_loaded", "mark_quarantined",
+STEPS = ["ingest_bronze", "silver_load", "genre_lookup", "mark_loaded", "mark_quarantined",
          "repair_append", "mark_repaired"]
 
 
@@ -145,9 +140,9 @@ class MovieRefinement:
     def __init__(self, spark: SparkSession, work: str):
         self.spark = spark
         self.work = work.rstrip("/")
-        self.bronze = LoadTable(spark, "movie_bronze", f"{self.work}/bronze", BRONZE_SCHEMA)
-        self.silver = LoadTable(spark, "movie_silver", f"{self.work}/silver", SILVER_SCHEMA)
-        self.lookup = LoadTable(spark, "movie_genres", f"{self.work}/genres", LOOKUP_SCHEMA)
+        self.bronze = LoadTable(spark, "movie_bronze", f"{self.work}/bronze", BRONZE_SCHEMA, reopen=False)
+        self.silver = LoadTable(spark, "movie_silver", f"{self.work}/silver", SILVER_SCHEMA, reopen=False)
+        self.lookup = LoadTable(spark, "movie_genres", f"{self.work}/genres", LOOKUP_SCHEMA, reopen=False)
         self.done: list[str] = []
         self._restore()
 
@@ -156,10 +151,9 @@ class MovieRefinement:
         return f"{self.work}/_progress"
 
     def _restore(self) -> None:
-        try:
-            rows = self.spark.read.schema("step int, state string").json(self._progress_dir()).collect()
-        except Exception:
-            rows = []
+        if not folder_names(self.spark, self._progress_dir()):
+            return
+        rows = self.spark.read.schema("step int, state string").json(self._progress_dir()).collect()
         if not rows:
             return
         last = max(rows, key=lambda r: r["step"])

@@ -146,7 +146,8 @@ def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def _lines_with_orders(spark: SparkSession, folder: str, order_filter=None) -> DataFrame:
     orders = tables.orders(spark, folder, where=order_filter)
-    return tables.order_lines(spark, folder).join(
+    lines = tables.order_lines(spark, folder, of_orders=None if order_filter is None else orders)
+    return lines.join(
         orders.select("order_id", "customer_id", "order_date", "contact_person_id", "salesperson_person_id"),
         "order_id", "inner")
 
@@ -446,7 +447,7 @@ def item_stock_cover(spark: SparkSession, folder: str, as_of: str = "2016-01-01
         .groupBy("stock_item_id").agg(F.sum("quantity").alias("on_hand"))
     recent = tables.orders(spark, folder, where=(F.col("order_date") >= start) & (F.col("order_date") < end)) \
         .select("order_id")
-    demand = tables.order_lines(spark, folder).join(recent, "order_id", "left_semi") \
+    demand = tables.order_lines(spark, folder, of_orders=recent) \
         .groupBy("stock_item_id").agg((F.sum("quantity") / F.lit(float(weeks))).alias("avg_weekly_demand"))
     items = tables.stock_catalog(spark, folder).select("stock_item_id", "stock_item_name")
     out = items.join(on_hand, "stock_item_id", "left").join(demand, "stock_item_id", "left").select(

@@ -2,7 +2,7 @@
 with f as (select string_split_regex(content, '\r?\n') as lines from landed_files where feed = 'contact_tsv'),
 l as (select unnest(lines[2:]) as line from f),
 d as (select string_split(line, chr(9)) as x from l
-      where regexp_replace(line, '[\t\n\x0B\f\r\x{85}\p{Z}\x{1c}-\x{1f}]+', '', 'g') <> ''),
+      where line <> ''),
 c as (
   select list_transform(range(1, 6), lambda i: nullif(regexp_replace(x[i], '^[\t\n\x0B\f\r\x{85}\p{Z}\x{1c}-\x{1f}]+|[\t\n\x0B\f\r\x{85}\p{Z}\x{1c}-\x{1f}]+$', '', 'g'), '')) as v
   from d

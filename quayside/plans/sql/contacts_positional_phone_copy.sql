@@ -2,7 +2,7 @@
 with f as (
   select file_id, landed_at, string_split_regex(content, '\r?\n') as lines from landed_files where feed = 'contact_tsv'
 ),
-d as (select file_id, list_filter(lines[2:], lambda x: regexp_replace(x, '[\t\n\x0B\f\r\x{85}\p{Z}\x{1c}-\x{1f}]+', '', 'g') <> '') as data from f),
+d as (select file_id, list_filter(lines[2:], lambda x: x <> '') as data from f),
 r as (select file_id, unnest(data) as line, unnest(range(len(data))) as pos from d),
 c as (
   select file_id, pos,

@@ -4,7 +4,7 @@ with j as (
 ),
 k as (
   select *,
-    list_filter(lines[2:], lambda x: regexp_replace(x, '[\t\n\x0B\f\r\x{85}\p{Z}\x{1c}-\x{1f}]+', '', 'g') <> '') as data,
+    list_filter(lines[2:], lambda x: x <> '') as data,
     list_transform(string_split(lines[1], chr(9)),
                    lambda x: regexp_replace(x, '^[\t\n\x0B\f\r\x{85}\p{Z}\x{1c}-\x{1f}]+|[\t\n\x0B\f\r\x{85}\p{Z}\x{1c}-\x{1f}]+$', '', 'g')) as header
   from j

@@ -48,8 +48,9 @@ def order_totals(spark: SparkSession, folder: str, first_day: dt.date, last_day:
     o = tables.orders(spark, folder, where=
         (F.col("order_date") >= F.lit(first_day)) & (F.col("order_date") <= F.lit(last_day))) \
         .select("order_id", "order_date", "customer_id")
-    lines = tables.order_lines(spark, folder).select("order_id", gross_x100("quantity", "unit_price", "tax_rate").alias("g"))
-    per = lines.join(o.select("order_id"), "order_id", "left_semi").groupBy("order_id").agg(F.sum("g").alias("g"))
+    lines = tables.order_lines(spark, folder, of_orders=o) \
+        .select("order_id", gross_x100("quantity", "unit_price", "tax_rate").alias("g"))
+    per = lines.groupBy("order_id").agg(F.sum("g").alias("g"))
     return conform(o.join(per, "order_id").withColumn("order_total", round_x100(F.col("g"), "decimal(18,2)")),
                    ORDER_TOTALS_SCHEMA)
 
@@ -164,8 +165,8 @@ def shred_purchase_order_feed(files: DataFrame) -> DataFrame:
     the column types; a missing or unconvertible value is NULL. ``OuterPackageId`` may
     be a scalar or an array: an array gives one row per element.
     """
-    docs = files.select(jf.parse("content").alias("v"))
-    el = docs.select(F.explode(jf.variant_array(F.col("v"), "$.PurchaseOrders")).alias("e"))
+    orders = jf.document("content", "PurchaseOrders array<string>")["PurchaseOrders"]
+    el = files.select(F.explode(orders).alias("text")).select(jf.parse("text").alias("e"))
     e = F.col("e")
     fields = [F.try_variant_get(e, f"$.{src}", "string").try_cast(typ).alias(col) for src, col, typ in _FEED_FIELDS]
     packages = F.coalesce(F.try_variant_get(e, "$.OuterPackageId", "array<string>"),

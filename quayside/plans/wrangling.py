@@ -30,15 +30,15 @@ CONTACT_COLUMNS = ["first_name", "last_name", "email", "phone", "address"]
 # --------------------------------------------------------------------------- contacts
 
 def _data_lines(content) -> F.Column:
-    """A file's data lines: every line after the header that is not blank."""
+    """A file's data lines: every line after the header that is not empty."""
     lines = F.split(content, r"\r?\n")
-    return F.filter(F.slice(lines, 2, 1 << 30), lambda x: strip_all(x) != "")
+    return F.filter(F.slice(lines, 2, 1 << 30), lambda x: x != "")
 
 
 def contact_lines(files: DataFrame) -> DataFrame:
     """Data lines of tab-separated contact files: file keys, 0-based data-row position, fields.
 
-    The header is dropped and blank lines are skipped before numbering, inside the task
+    The header is dropped and empty lines are skipped before numbering, inside the task
     that holds the file, so positions need no window or shuffle.
     """
     data = files.select("file_id", "landed_at", F.posexplode(_data_lines(F.col("content"))).alias("line_no", "line"))
@@ -68,9 +68,9 @@ def contacts_clean_merge(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = clean_contacts(contact_lines(_contact_files(spark, folder))).select(*CONTACT_COLUMNS)
     out = f"{new_run_dir(spark, 'contacts_clean_merge')}/contacts.csv"
     write_csv(cleaned, out)
-    return conform(spark.read.schema(CONTACT_SCHEMA).option("header", True)
-                   .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(out),
-                   CONTACT_SCHEMA)
+    written = spark.read.schema(CONTACT_SCHEMA).option("header", True).option("multiLine", True) \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(out)
+    return written.select(*(empty_as_null(F.col(c)).alias(c) for c in CONTACT_COLUMNS))
 
 
 def contacts_positional_phone_copy(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,10 +133,9 @@ def validate_landed_files(landed: DataFrame) -> DataFrame:
     first landing per digest is a small aggregate joined back, so a file delivered many
     times never gathers its copies (or their texts) in one task.
     """
-    v = jf.parse("content")
-    movie_arr = jf.variant_array(v, "$.movie")
-    po_arr = jf.variant_array(v, "$.PurchaseOrders")
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
+    landed = landed.withColumn("_doc", F.when(F.col("feed") != "contact_tsv", jf.document(
+        "content", "movie array<string>, PurchaseOrders array<string>")))
+    movie_arr, po_arr = F.col("_doc.movie"), F.col("_doc.PurchaseOrders")
 
     lines = F.split("content", r"\r?\n")
     header = F.transform(F.split(F.get(lines, 0), "\t"), lambda x: strip_all(x))
@@ -145,8 +144,8 @@ def validate_landed_files(landed: DataFrame) -> DataFrame:
         F.forall(data, lambda x: F.size(F.split(x, "\t")) == 5)
 
     feed = F.col("feed")
-    valid = (F.when(feed == "movie_json", is_object & movie_arr.isNotNull())
-             .when(feed == "purchase_order_json", is_object & po_arr.isNotNull())
+    valid = (F.when(feed == "movie_json", movie_arr.isNotNull())
+             .when(feed == "purchase_order_json", po_arr.isNotNull())
              .when(feed == "contact_tsv", F.coalesce(tsv_ok, F.lit(False)))
              .otherwise(F.lit(False)))
     count = (F.when(feed == "movie_json", F.size(movie_arr))
@@ -154,7 +153,7 @@ def validate_landed_files(landed: DataFrame) -> DataFrame:
              .when(feed == "contact_tsv", F.size(data)))
     reason = (F.when(~feed.isin("movie_json", "purchase_order_json", "contact_tsv"), F.lit("unknown feed"))
               .when(feed == "contact_tsv", F.lit("not a tab-separated contact file"))
-              .when(v.isNull(), F.lit("not valid JSON"))
+              .when(F.col("_doc").isNull(), F.lit("not a JSON object"))
               .otherwise(F.lit("missing record array")))
     checked = landed.select("file_id", "feed", "file_name", "landed_at",
                             F.sha2("content", 256).alias("_sha"), F.length("content").alias("_len"),

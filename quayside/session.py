@@ -31,6 +31,8 @@ def work_root(spark: SparkSession) -> str:
     root = _configured_checkpoint_dir(spark)
     if root:
         return root.rstrip("/")
+    if not spark.conf.get("spark.master", "local").startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
     if warehouse.startswith("file:"):
         warehouse = warehouse[len("file:"):]

@@ -79,8 +79,11 @@ def read_movie_files(spark: SparkSession, paths: str | list[str], record: Struct
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """One CSV output (a folder of part files) with a header, no index, white space kept."""
-    df.write.mode("errorifexists").option("header", True).option("ignoreLeadingWhiteSpace", False) \
+    """One CSV output (a folder of part files) with a header, no index, white space kept.
+
+    Every field is quoted, so line breaks of any kind inside one survive; NULL is written as empty.
+    """
+    df.write.mode("errorifexists").option("header", True).option("quoteAll", True).option("ignoreLeadingWhiteSpace", False) \
         .option("ignoreTrailingWhiteSpace", False).csv(path)
 
 

@@ -41,12 +41,24 @@ def as_schema(df: DataFrame, schema: str | StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in s.fields])
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder of any file system Spark can reach; empty if the folder doesn't exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+
+
 class LoadTable:
-    """A named Parquet table under ``root`` with versioned states."""
+    """A named Parquet table under ``root`` with versioned states.
+
+    Opening a root that already holds versions continues with the newest finished one (it has
+    Spark's ``_SUCCESS`` marker), so loads go on across sessions. ``reopen=False`` starts
+    empty, for jobs that record their own progress and restore it.
+    """
 
     def __init__(self, spark: SparkSession, name: str, root: str, schema: str | StructType,
                  partition_by: list[str] | None = None, version: int = 0,
-                 cluster_by: list[str] | None = None):
+                 cluster_by: list[str] | None = None, reopen: bool = True):
         self.spark = spark
         self.name = name
         self.root = root.rstrip("/")
@@ -61,6 +73,12 @@ class LoadTable:
         # column first, then an id, so each partition is written by few tasks (few files)
         # while a very large partition is still split across tasks.
         self.cluster_by = list(cluster_by or [])
+        if reopen and version == 0:
+            for folder in sorted(folder_names(spark, self.root), reverse=True):
+                if folder[:1] == "v" and "_SUCCESS" in folder_names(spark, f"{self.root}/{folder}"):
+                    self.version = int(folder[1:].split("-")[0])
+                    self.paths[self.version] = f"{self.root}/{folder}"
+                    break
 
     # ------------------------------------------------------------------ state
     def location(self, version: int | None = None) -> str:

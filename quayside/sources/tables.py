@@ -50,10 +50,14 @@ def orders(spark: SparkSession, folder: str, where: Column | None = None) -> Dat
     return distinct_table(spark, folder, "customer_orders", where)
 
 
-def order_lines(spark: SparkSession, folder: str, where: Column | None = None) -> DataFrame:
+def order_lines(spark: SparkSession, folder: str, where: Column | None = None,
+                of_orders: DataFrame | None = None) -> DataFrame:
+    """Order lines; with ``of_orders`` only those of its orders, chosen before any line is shuffled."""
     df = read_table(spark, folder, "order_lines")
     if where is not None:
         df = df.filter(where)
+    if of_orders is not None:
+        df = df.join(of_orders.select("order_id"), "order_id", "left_semi")
     return df.repartition("order_id").dropDuplicates(["order_id", "order_line_id"])
 
 

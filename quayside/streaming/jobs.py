@@ -45,9 +45,14 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
 
 
 def _upsert_by_key(target: LoadTable, updates: DataFrame, key: list[str]) -> None:
-    """Replace the rows of ``updates``' keys in ``target`` (copy-on-write, idempotent)."""
+    """Replace the rows of ``updates``' keys in ``target`` (copy-on-write, idempotent).
+
+    The micro-batch is read twice, so it is kept meanwhile: its state must not advance twice.
+    """
+    updates = updates.persist()
     kept = target.read().join(updates.select(*key), key, "left_anti")
     target.replace(kept.unionByName(updates.select(*[f.name for f in target.schema.fields])))
+    updates.unpersist()
 
 
 def _run(query: StreamingQuery) -> None:
