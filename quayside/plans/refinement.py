@@ -69,7 +69,7 @@ def bronze_rows(records: DataFrame, ingest_time=None) -> DataFrame:
 
 
 def silver_transform(bronze: DataFrame) -> DataFrame:
-    """Flatten records; gather genre ids per movie id; drop exact duplicates; floor budget.
+    """Drop exact duplicates; flatten records; gather genre ids per movie id; floor budget.
 
     ``genres_id`` is the set of genre ids over all records in ``bronze`` with the same
     ``Id`` (NULL when none has a genre). Duplicates are judged on the whole record, so
@@ -79,8 +79,8 @@ def silver_transform(bronze: DataFrame) -> DataFrame:
     recs = bronze.select("col")
     ids = recs.select(F.col("col.Id").alias("_mid"), F.explode("col.genres").alias("g")) \
         .groupBy("_mid").agg(F.collect_set("g.id").alias("genres_id"))
-    flat = recs.select("col", *[F.col(f"col.{c}").alias(c) for c in RECORD_FIELDS])
-    joined = flat.join(ids, flat["Id"].eqNullSafe(ids["_mid"]), "left").drop("_mid").distinct()
+    flat = recs.distinct().select("col", *[F.col(f"col.{c}").alias(c) for c in RECORD_FIELDS])
+    joined = flat.join(ids, flat["Id"].eqNullSafe(ids["_mid"]), "left").drop("_mid")
     return joined.withColumn("Budget", F.when(F.col("Budget") <= MIN_BUDGET, F.lit(MIN_BUDGET))
                              .otherwise(F.col("Budget")))
 
@@ -91,8 +91,11 @@ def split_clean_quarantine(transformed: DataFrame) -> tuple[DataFrame, DataFrame
 
 
 def silver_columns(transformed: DataFrame) -> DataFrame:
-    """Silver rows: the record fields and sorted genre ids, one row per distinct row."""
-    return transformed.select(*RECORD_FIELDS, F.sort_array("genres_id").alias("genres_id")).distinct()
+    """Silver rows: the record fields and sorted genre ids.
+
+    Records that differ only in genres or in a budget below the floor give equal rows; all stay.
+    """
+    return transformed.select(*RECORD_FIELDS, F.sort_array("genres_id").alias("genres_id"))
 
 
 def genre_lookup(bronze_new: DataFrame) -> DataFrame:
@@ -212,7 +215,8 @@ class MovieRefinement:
 
     def repaired_rows(self) -> DataFrame:
         """Silver rows repaired from the bronze records currently quarantined."""
-        return silver_columns(repair(self.bronze.read().filter(F.col("status") == "quarantined")))
+        return silver_columns(repair(self.bronze.read().filter(F.col("status") == "quarantined"))) \
+            .distinct()
 
     def _repair_append(self, landed: DataFrame) -> None:
         # Copy-on-write append: the new silver version holds old rows plus repaired rows,
