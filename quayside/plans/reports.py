@@ -499,6 +499,23 @@ def sales_by_year_group(spark: SparkSession, folder: str,
     return conform(out, "stockyear int, " + ", ".join(f"{c} decimal(28,3)" for _, c in groups))
 
 
+def sales_pivot_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the session's views ``stockbyyear`` and ``stockbygroup``; return their filled cells.
+
+    The views hold the sold quantities with one column per year and one per stock group.
+    """
+    sales_by_group_year(spark, folder).createOrReplaceTempView("stockbyyear")
+    sales_by_year_group(spark, folder).createOrReplaceTempView("stockbygroup")
+    by_year, by_group = spark.table("stockbyyear"), spark.table("stockbygroup")
+    years = by_year.unpivot("stock_group", by_year.columns[1:], "stockyear", "quantity") \
+        .withColumn("view_name", F.lit("stockbyyear"))
+    named = by_group.select("stockyear", *[F.col(c).alias(g) for g, c in SALES_VIEW_GROUPS])
+    groups = named.unpivot("stockyear", [f"`{g}`" for g, _ in SALES_VIEW_GROUPS], "stock_group", "quantity") \
+        .withColumn("view_name", F.lit("stockbygroup"))
+    return conform(years.unionByName(groups).filter(F.col("quantity").isNotNull()),
+                   "view_name string, stock_group string, stockyear int, quantity decimal(28,3)")
+
+
 def multi_group_items(spark: SparkSession, folder: str) -> DataFrame:
     """Items in more than one distinct stock group."""
     cat = tables.stock_catalog(spark, folder).withColumn("n_groups", F.size(F.array_distinct("stock_groups")))

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions import json as jf
@@ -38,15 +38,22 @@ ORDER_TOTALS_SCHEMA = "order_id bigint, order_date date, order_total decimal(18,
 
 # --------------------------------------------------------------------------- order totals
 
-def order_totals(spark: SparkSession, folder: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
+def dated(col: str, first_day: dt.date | None, last_day: dt.date | None) -> Column:
+    """``col`` lies in ``first_day..last_day``; None leaves that end open."""
+    inside = F.col(col).isNotNull()
+    if first_day is not None:
+        inside &= F.col(col) >= F.lit(first_day)
+    return inside if last_day is None else inside & (F.col(col) <= F.lit(last_day))
+
+
+def order_totals(spark: SparkSession, folder: str, first_day: dt.date | None, last_day: dt.date | None) -> DataFrame:
     """Per order dated ``first_day..last_day`` with at least one line: total rounded once.
 
     Lines without a price add nothing; an order whose lines all lack a price gets NULL.
     The date range is applied to orders before joining lines, so only those orders'
     lines reach the aggregate.
     """
-    o = tables.orders(spark, folder, where=
-        (F.col("order_date") >= F.lit(first_day)) & (F.col("order_date") <= F.lit(last_day))) \
+    o = tables.orders(spark, folder, where=dated("order_date", first_day, last_day)) \
         .select("order_id", "order_date", "customer_id")
     lines = tables.order_lines(spark, folder, of_orders=o) \
         .select("order_id", gross_x100("quantity", "unit_price", "tax_rate").alias("g"))
@@ -158,57 +165,69 @@ _FEED_FIELDS = [
 ]
 
 
-def shred_purchase_order_feed(files: DataFrame) -> DataFrame:
-    """One row per purchase-order element and per value of its ``OuterPackageId``.
+def feed_purchase_orders(files: DataFrame) -> DataFrame:
+    """One row per purchase-order element: its file, position, fields and array of outer packages.
 
     Files that are not valid JSON contribute nothing. Quoted numbers are converted to
-    the column types; a missing or unconvertible value is NULL. ``OuterPackageId`` may
-    be a scalar or an array: an array gives one row per element.
+    the column types; a missing or unconvertible value is NULL.
     """
     orders = jf.document("content", "PurchaseOrders array<string>")["PurchaseOrders"]
-    el = files.select(F.explode(orders).alias("text")).select(jf.parse("text").alias("e"))
+    el = files.select("file_id", "landed_at", F.posexplode(orders).alias("order_index", "text")) \
+        .withColumn("e", jf.parse("text"))
     e = F.col("e")
     fields = [F.try_variant_get(e, f"$.{src}", "string").try_cast(typ).alias(col) for src, col, typ in _FEED_FIELDS]
     packages = F.coalesce(F.try_variant_get(e, "$.OuterPackageId", "array<string>"),
                           F.array(F.try_variant_get(e, "$.OuterPackageId", "string")))
-    return el.select(*fields, F.explode(packages).alias("_pkg")) \
-        .withColumn("outer_package_id", F.col("_pkg").try_cast("int")).drop("_pkg")
+    return el.select("file_id", "landed_at", "order_index", *fields, packages.alias("packages"))
+
+
+def feed_packages(feed_orders: DataFrame) -> DataFrame:
+    """One row per order and element of its ``OuterPackageId``; one row if that is no array."""
+    return feed_orders.select("*", F.posexplode("packages").alias("package_index", "_pkg")) \
+        .withColumn("outer_package_id", F.col("_pkg").try_cast("int")).drop("_pkg", "packages")
 
 
-def imported_stock_items(shredded: DataFrame) -> DataFrame:
-    """Feed rows as stock items: composed name, rebuilt JSON attributes, fixed flags."""
+def shred_purchase_order_feed(files: DataFrame) -> DataFrame:
+    """The feed's purchase orders, one row per outer package."""
+    return feed_packages(feed_purchase_orders(files))
+
+
+def with_item_columns(shredded: DataFrame) -> DataFrame:
+    """Feed rows with the columns of a stock item: composed name, rebuilt JSON attributes, fixed flags."""
     name = concat_nulls_empty(F.col("stock_item_name"), F.lit(" By supplier "), F.col("supplier_id"),
                               F.lit(" Package "), F.col("outer_package_id"))
     attrs = F.to_json(F.array(F.struct(F.col("country_of_manufacture").alias("CountryOrigin"),
                                        F.col("range").alias("Range"))))
-    return conform(shredded.withColumns({
-        "stock_item_name": name, "custom_fields": attrs,
-        "is_chiller_stock": F.lit(False), "last_edited_by": F.lit(1)}), IMPORTED_ITEM_SCHEMA)
+    return shredded.withColumns({"stock_item_name": name, "custom_fields": attrs,
+                                 "is_chiller_stock": F.lit(False), "last_edited_by": F.lit(1)})
+
+
+def with_order_columns(shredded: DataFrame) -> DataFrame:
+    """Feed rows with the columns of a purchase order: fixed method, contact, flag and editor."""
+    return shredded.withColumns({"delivery_method_id": F.lit(1), "contact_person_id": F.lit(1),
+                                 "is_order_finalized": F.lit(True), "last_edited_by": F.lit(1)})
 
 
-def imported_purchase_orders(shredded: DataFrame) -> DataFrame:
-    """Feed rows as purchase-order headers with fixed method, contact, flag and editor."""
-    return conform(shredded.withColumns({
-        "delivery_method_id": F.lit(1), "contact_person_id": F.lit(1),
-        "is_order_finalized": F.lit(True), "last_edited_by": F.lit(1)}), IMPORTED_PO_SCHEMA)
+def purchase_order_files(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.landed_files(spark, folder).filter(F.col("feed") == "purchase_order_json")
 
 
 def _po_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return shred_purchase_order_feed(tables.landed_files(spark, folder).filter(F.col("feed") == "purchase_order_json"))
+    return shred_purchase_order_feed(purchase_order_files(spark, folder))
 
 
 def import_stock_items(spark: SparkSession, folder: str) -> DataFrame:
     """Append the feed's stock items to a stock item table; return the table."""
     target = LoadTable(spark, "ods_imported_stock_item",
                        f"{new_run_dir(spark, 'import_stock_items')}/stock_item", IMPORTED_ITEM_SCHEMA)
-    return target.append(imported_stock_items(_po_feed(spark, folder))).read()
+    return target.append(with_item_columns(_po_feed(spark, folder))).read()
 
 
 def import_purchase_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Append the feed's purchase-order headers to a purchase order table; return the table."""
     target = LoadTable(spark, "ods_imported_purchase_order",
                        f"{new_run_dir(spark, 'import_purchase_orders')}/purchase_order", IMPORTED_PO_SCHEMA)
-    return target.append(imported_purchase_orders(_po_feed(spark, folder))).read()
+    return target.append(with_order_columns(_po_feed(spark, folder))).read()
 
 
 # --------------------------------------------------------------------------- exports

@@ -11,7 +11,7 @@ each state of a target in its own version folder under the table root:
   so a plan that still reads the old state is never overwritten underneath.
 
 The catalog name is re-registered at every change, so ``spark.table(name)`` always reads
-the current state. Old versions are left in place for readers still using them; this
+the current state; a table without a name is only files. Old versions are left in place for readers still using them; this
 module never deletes files. A crash during the file commit is not rolled back: the
 guarantees assume one writer per table.
 """
@@ -49,14 +49,14 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
 
 
 class LoadTable:
-    """A named Parquet table under ``root`` with versioned states.
+    """A Parquet table under ``root`` with versioned states, in the catalog if it has a name.
 
     Opening a root that already holds versions continues with the newest finished one (it has
     Spark's ``_SUCCESS`` marker), so loads go on across sessions. ``reopen=False`` starts
     empty, for jobs that record their own progress and restore it.
     """
 
-    def __init__(self, spark: SparkSession, name: str, root: str, schema: str | StructType,
+    def __init__(self, spark: SparkSession, name: str | None, root: str, schema: str | StructType,
                  partition_by: list[str] | None = None, version: int = 0,
                  cluster_by: list[str] | None = None, reopen: bool = True):
         self.spark = spark
@@ -122,7 +122,7 @@ class LoadTable:
 
     def register(self) -> None:
         """Point the catalog name at the current state."""
-        if self.version == 0:
+        if self.version == 0 or self.name is None:
             return
         if self._registered_at == self.location() and self.spark.catalog.tableExists(self.name):
             # Same folder: new files or partitions only need the catalog's listing refreshed.
