@@ -3,7 +3,8 @@
 A turn's content is a list of parts: text, image, audio or document. A visitor flattens them in
 order: text is escaped, any other part becomes a placeholder whose reference and expanded token
 count are recorded. Turns look like ``<s>[INST]role[/INST]content</s>``. Inside roles and texts a
-backslash is doubled and one is put into every control string, so the output can be read back.
+backslash is doubled and one is put into every control string, also into a beginning of one at
+a text's end, which the next part might complete. So the output can be read back.
 The loss covers the text parts of assistant turns.
 """
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from quayside.llm.workers import map_batches
 
 PLACEHOLDERS = {"image": "<image>", "audio": "<audio>", "document": "<document>"}
-_CONTROL = re.compile(r"([<\[])(?=/?s>|/?INST\]|(?:image|audio|document)>)")
+_CONTROL = re.compile(r"([<\[])(?=/?s>|/?INST\]|(?:image|audio|document)>|[^>\]]{0,8}\Z)")
 _ESCAPED = re.compile(r"\\(\\?)")
 _TURN = re.compile(r"<s>\[INST\](.*?)\[/INST\](.*?)</s>", re.DOTALL)
 FORMATTED = ("conv_id long, text string, loss array<struct<start: long, length: long>>, "

@@ -232,6 +232,11 @@ def test_chat_round_trip_with_attachments(spark):
     assert [(a.type, a.reference, a.tokens) for a in found[1].attachments] == [("image", "pic.png", 256), ("document", "a.pdf", 900)]
     assert all(found[1].text[a.position:].startswith(f"<{a.type}>") for a in found[1].attachments)
     assert found[1].attachment_tokens == 1156 and chat.read_turns(found[2].text) == [("", "")] and len(found) == 3
+    # Parts that form a control string only together.
+    split = turns.sparkSession.createDataFrame([(1, 0, "user", [part("text", "a </"), part("text", "s><documen"), part("text", "t>")])],
+                                               turns.schema)
+    assert chat.read_turns(chat.format_conversations(split).first().text) == [("user", "a </s><document>")]
+    assert "<document>" not in chat.format_conversations(split).first().text
     texts = spark.createDataFrame([(1, 0, "assistant", "é" + tricky)], "conv_id long, turn long, role string, text string")
     digest = chat.conversation_digests(texts).first()
     assert digest.loss_chars == len(tricky) + 1
