@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions import json as jf
+from quayside.functions.dates import in_year
 from quayside.functions.money import gross_x100, round_x100, tax_x100
 from quayside.functions.text import concat_nulls_empty
 from quayside.operators.loading import (
@@ -438,10 +439,15 @@ def resolved_staging(spark: SparkSession, folder: str) -> DataFrame:
     return _staged_and_keyed(spark, folder, new_run_dir(spark, "resolve_keys")).read()
 
 
+def _keyed_staging(spark: SparkSession, folder: str, root: str) -> LoadTable:
+    """The staging table written once, with its keys."""
+    return staging_target(spark, root).replace(resolve_keys(spark, folder, staged_order_rows(spark, folder)))
+
+
 def order_fact_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage, resolve keys and load the order fact once; staging is left empty."""
+    """Stage orders with their keys and load the order fact once; staging is left empty."""
     root = new_run_dir(spark, "load_order_fact")
-    staging = _staged_and_keyed(spark, folder, root)
+    staging = _keyed_staging(spark, folder, root)
     return load_order_fact(staging, fact_target(spark, root)).read()
 
 
@@ -452,14 +458,10 @@ def order_fact_partition_reload(spark: SparkSession, folder: str, reload_year: i
     their first-load files and every fact row appears exactly once.
     """
     root = new_run_dir(spark, "order_fact_partitioned_write")
-    staging = _staged_and_keyed(spark, folder, root)
-    keyed = staging.read()
+    keyed = _keyed_staging(spark, folder, root).read()
     fact = fact_target(spark, root)
     fact.append(fact_rows(keyed))
-    year_rows = cut_lineage(fact_rows(keyed.filter(
-        (F.col("order_date") >= F.lit(dt.date(reload_year, 1, 1)))
-        & (F.col("order_date") < F.lit(dt.date(reload_year + 1, 1, 1))))))
-    fact.overwrite_partitions(year_rows)
+    fact.overwrite_partitions(fact_rows(keyed.filter(in_year("order_date", reload_year))))
     return fact.read()
 
 
@@ -482,35 +484,39 @@ def _bucket(col: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def upsert_latest(target: LoadTable, batch: DataFrame, buckets: int = UPSERT_BUCKETS) -> LoadTable:
+def upsert_latest(target: LoadTable, batch: DataFrame, buckets: int = UPSERT_BUCKETS,
+                  tasks_per_bucket: int = 4) -> LoadTable:
     """Merge ``batch`` into ``target`` by ``order_line_id``, keeping each line's latest edit.
 
     Only the hash buckets touched by the batch are read and rewritten (dynamic
     partition overwrite); the merged buckets are checkpointed first, so the write never
     reads the files it replaces. Order of batches and repeats do not change the result.
+    ``buckets`` belongs to the table: choose it once, so that a bucket stays a few gigabytes.
+    Up to ``tasks_per_bucket`` tasks write one bucket.
     """
     incoming = conform(batch, ORDER_LINE_SCHEMA).withColumn("id_bucket", _bucket("order_line_id", buckets))
     touched = incoming.select("id_bucket").distinct()
     existing = target.read().join(F.broadcast(touched), "id_bucket", "left_semi")
     merged = latest_per_key(existing.unionByName(incoming), "order_line_id", "last_edited_when")
-    merged = cut_lineage(merged.repartition("id_bucket"))
+    share = F.pmod(F.xxhash64("order_line_id", F.lit("share")), F.lit(tasks_per_bucket))
+    merged = cut_lineage(merged.repartition("id_bucket", share))
     if target.version == 0:
         return target.replace(merged)
     return target.overwrite_partitions(merged)
 
 
-def order_lines_upsert(spark: SparkSession, folder: str, split_at: str = "2015-01-01 00:00:00") -> DataFrame:
-    """Upsert all order lines in two batches (later edits first), then merge the later batch again.
+def order_lines_upsert(spark: SparkSession, folder: str, split_at: str = "2015-01-01 00:00:00",
+                       buckets: int = UPSERT_BUCKETS) -> DataFrame:
+    """Upsert all order lines in two batches, later edits first.
 
     The batches split the table on ``last_edited_when`` and together hold every row.
-    The final target holds one row per line id with its latest edit, whatever the
-    batching; the repeated merge shows that merging a batch twice changes nothing.
+    The final target holds one row per line id with its latest edit, whatever the batching.
     """
     lines = tables.read_table(spark, folder, "order_lines")
     cut = F.lit(split_at).cast("timestamp_ntz")
     later = lines.filter(F.col("last_edited_when") >= cut)
     earlier = lines.filter(~F.coalesce(F.col("last_edited_when") >= cut, F.lit(False)))
     target = line_target(spark, new_run_dir(spark, "order_lines_upsert"))
-    for batch in (later, earlier, later):
-        upsert_latest(target, batch)
+    for batch in (later, earlier):
+        upsert_latest(target, batch, buckets)
     return conform(target.read(), ORDER_LINE_SCHEMA)

@@ -1,7 +1,10 @@
 """Streaming jobs: several micro-batches, late repeats, and restarts from the checkpoint."""
 
+import datetime as dt
 import os
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from quayside.plans import reports, warehouse
@@ -10,6 +13,7 @@ from quayside.sources import tables
 from quayside.sources.store import LoadTable
 from quayside.streaming import jobs
 from tests.compare import spark_rows
+from tests.helpers import schema_of
 
 
 def _split_source(spark, folder: str, name: str, key: str, out: str, parts: int = 3) -> str:
@@ -74,3 +78,61 @@ def test_balances_ignore_repeated_transactions(spark, sf001, scratch_dir):
     want = moves.groupBy("stock_item_id").agg(F.sum("quantity").alias("b"), F.count(F.lit(1)).alias("n"),
                                               F.max("transaction_occurred_when").alias("t"))
     assert spark_rows(target.read()) == spark_rows(want)
+
+
+def _half(spark, folder: str, name: str, key: str, out: str, half: int) -> None:
+    tables.read_table(spark, folder, name).filter(F.pmod(F.xxhash64(key), F.lit(2)) == half).coalesce(1) \
+        .write.mode("append").parquet(os.path.join(out, f"{name}.parquet"))
+
+
+@pytest.mark.parametrize("kind", ["totals", "balance", "upsert"])
+def test_keyed_streams_go_on_after_a_restart(spark, sf001, scratch_dir, kind):
+    """A second run with new objects and new files continues the target of the first."""
+    name, key = ("stock_moves", "stock_item_transaction_id") if kind == "balance" else ("order_lines", "order_line_id")
+    root = new_run_dir(spark, "restart")
+    for half in (0, 1):
+        _half(spark, sf001, name, key, scratch_dir, half)
+        rows = jobs.stream_table(spark, scratch_dir, name)
+        if kind == "totals":
+            target = LoadTable(spark, None, f"{root}/t", jobs.DAILY_TOTALS_SCHEMA)
+            query = jobs.daily_totals_job(rows, tables.orders(spark, sf001), target, f"{root}/ck")
+        elif kind == "balance":
+            target = LoadTable(spark, None, f"{root}/t", jobs.BALANCE_SCHEMA)
+            query = jobs.stock_balance_job(rows, target, f"{root}/ck")
+        else:
+            target = warehouse.line_target(spark, root)
+            query = jobs.line_upsert_job(rows, target, f"{root}/ck")
+        query.awaitTermination()
+    found = target.read()
+    if kind == "upsert":
+        assert spark_rows(found.drop("id_bucket")) == spark_rows(warehouse.order_lines_upsert(spark, sf001))
+    elif kind == "balance":
+        moves = tables.stock_moves(spark, sf001)
+        assert found.agg(F.sum("n_moves")).first()[0] == moves.count()
+        assert found.count() == moves.select("stock_item_id").distinct().count()
+    else:
+        dated = tables.order_lines(spark, sf001).join(tables.orders(spark, sf001), "order_id")
+        assert {r.order_date: r.n_lines for r in found.collect()} == {
+            r.order_date: r["count"] for r in dated.groupBy("order_date").count().collect()}
+
+
+def test_hourly_counts_drop_rows_behind_the_watermark(spark, scratch_dir):
+    """The row of 10:30 arrives two batches after 15:00 was seen, when its window is closed."""
+    files = [[(1, 10, 5), (2, 10, 20), (3, 15, 0)], [(5, 14, 10)], [(4, 10, 30)], [(6, 23, 0)]]
+    for rows in files:
+        moves = [{"stock_item_transaction_id": i, "stock_item_id": 1, "quantity": Decimal(1),
+                  "transaction_occurred_when": dt.datetime(2013, 1, 1, hour, minute)} for i, hour, minute in rows]
+        schema = schema_of(spark, "stock_moves")
+        spark.createDataFrame([tuple(m.get(f.name) for f in schema) for m in moves], schema).coalesce(1) \
+            .write.mode("append").parquet(f"{scratch_dir}/stock_moves.parquet")
+    stream = jobs.stream_table(spark, scratch_dir, "stock_moves", max_files_per_trigger=1)
+    jobs.hourly_moves_job(stream, f"{scratch_dir}/out", f"{scratch_dir}/ck").awaitTermination()
+    counts = {r.hour_start.hour: r.n_moves for r in spark.read.parquet(f"{scratch_dir}/out").collect()}
+    assert counts == {10: 2, 14: 1, 15: 1}
+
+
+def test_merging_a_batch_again_changes_nothing(spark, sf001):
+    target = warehouse.line_target(spark, new_run_dir(spark, "t"))
+    lines = tables.read_table(spark, sf001, "order_lines")
+    once = spark_rows(warehouse.upsert_latest(target, lines).read())
+    assert spark_rows(warehouse.upsert_latest(target, lines.filter("order_line_id % 2 = 0")).read()) == once
