@@ -6,8 +6,9 @@ Two kinds of text are compared:
   of their five-word shingles make similar ones collide, and the exact Jaccard similarity of
   the shingle sets decides;
 * passages inside other text, which share no paragraph borders: windows of ``WINDOW`` words that
-  start where the text itself says so (a word pair whose hash is the smallest around), so equal
-  passages have equal windows wherever they stand.
+  start where the text itself says so: of every ``AROUND`` neighbouring word pairs, at the one
+  with the smallest hash. So equal passages have equal windows wherever they stand, and one of
+  ``WINDOW + AROUND - 1`` words or more has at least one.
 
 Equal texts are one node; links between similar ones join nodes to groups. In every group the
 document with the smallest id keeps its text, and the others' spans are reported.
@@ -30,7 +31,7 @@ from quayside.sources.tables import read_table
 
 SHINGLE, SIMILARITY = 5, 0.8
 PARAGRAPH_WORDS = 50
-WINDOW, AROUND = 24, 5
+WINDOW, AROUND = 24, 24
 # At similarity 0.8 a band of 4 agrees in 41 % of cases, one of 7 bands at least in 97 %.
 BANDS, BAND_ROWS = 7, 4
 _NEXT = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -50,14 +51,26 @@ def passage_windows(codes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, n
     n = len(codes) - WINDOW + 1
     if n <= 0:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    pair = np.concatenate((np.full(AROUND, _LAST), _chained(codes, 2), np.full(AROUND + 1, _LAST)))
-    around = np.lib.stride_tricks.sliding_window_view(pair, AROUND)
-    # Strictly below the ones before: a stretch of one repeated word has no start at all.
-    start = np.flatnonzero((pair[AROUND:AROUND + n] < around[:n].min(1)) &
-                           (pair[AROUND:AROUND + n] <= around[AROUND + 1:AROUND + 1 + n].min(1)))
-    start = start[owner[start] == owner[start + WINDOW - 1]]
+    inside = owner[:n] == owner[WINDOW - 1:]
+    pair = np.where(inside, _chained(codes, 2)[:n], _LAST)
+    least = _running(np.minimum, np.append(pair, np.full(AROUND - 1, _LAST)))
+    chosen = _running(np.maximum, np.append(np.zeros(AROUND - 1, np.uint64), np.where(inside, least, np.uint64(0))))
+    start = np.flatnonzero(inside & (pair == chosen))
     weights = np.cumprod(np.full(WINDOW, _NEXT))
-    return start, mix((np.lib.stride_tricks.sliding_window_view(codes, WINDOW)[start] * weights).sum(1, dtype=np.uint64))
+    digest = mix((np.lib.stride_tricks.sliding_window_view(codes, WINDOW)[start] * weights).sum(1, dtype=np.uint64))
+    # Inside a stretch of one repeated word all windows are equal: one in AROUND will do.
+    new = np.ones(len(start), bool)
+    new[1:] = (digest[1:] != digest[:-1]) | (start[1:] // AROUND != start[:-1] // AROUND)
+    return start[new], digest[new]
+
+
+def _running(choose: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """The smallest or largest of every ``AROUND`` neighbours."""
+    n = len(values) - AROUND + 1
+    out = values[:n].copy()
+    for k in range(1, AROUND):
+        choose(out, values[k:n + k], out=out)
+    return out
 
 
 def paragraph_bands(shingles: np.ndarray) -> list[int]:

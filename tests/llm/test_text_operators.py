@@ -13,6 +13,7 @@ import xxhash
 
 from quayside.llm import (chat, decontamination, licences, near_duplicates, packing, passages, quality_model,
                           quality_rules, token_counts, token_store)
+from quayside.llm.words import word_codes
 
 DOCS = "doc_id long, text string, node string, size long, source string"
 WORDS = [a + b for a in "ba co du fe gi ho ju ka".split() for b in "l m n r s t".split()]
@@ -110,6 +111,19 @@ def test_repeated_passages_inside_other_text(spark, no_docs):
     assert passages.repeated_passages(no_docs).count() == 0
 
 
+def test_every_passage_of_47_words_has_a_common_window():
+    def windows(text):
+        codes, _, _, owner = word_codes([b"other text", text.encode(), b"more"])
+        return set(passages.passage_windows(codes, owner)[1].tolist())
+
+    for k in range(300):
+        shared = prose(k, 47) if k % 3 else "again " * 47
+        one, other = (windows(f"{prose(1000 + k, k % 50)} {shared} {prose(side + k, 60)}") for side in (2000, 3000))
+        assert one & other
+    assert len(windows("again " * 2400)) == 1
+    assert not windows(prose(1, 100)) & windows(prose(2, 100))
+
+
 def test_edited_benchmark_passages_are_found(spark, no_docs):
     items = [(k, prose(100 + k, 16 + k)) for k in range(40)]
     rng, docs = np.random.default_rng(3), []
