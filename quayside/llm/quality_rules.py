@@ -125,8 +125,9 @@ def learn_rules(labelled: DataFrame, max_rules: int = 6, max_conditions: int = 3
                 precision: float = 0.9, min_covered: int = 5) -> list[Rule]:
     """Sequential covering over (poor boolean, prune boolean, x struct of doubles).
 
-    Thresholds lie halfway between neighbouring quantiles of either class. A rule is kept if, on the pruning rows, at least ``precision`` of what it marks is poor.
-    Learning ends at the first rule that isn't. No labelled rows give no rules.
+    Thresholds lie halfway between neighbouring quantiles of either class. A rule is kept if, on
+    the pruning rows, at least ``precision`` of what it marks is poor. Learning ends at the first
+    rule that isn't. No labelled rows give no rules.
     """
     names = labelled.schema["x"].dataType.names
     at = F.array(*(F.lit(k / cuts) for k in range(cuts)))
