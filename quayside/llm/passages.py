@@ -8,7 +8,9 @@ Two kinds of text are compared:
 * passages inside other text, which share no paragraph borders: windows of ``WINDOW`` words that
   start where the text itself says so: of every ``AROUND`` neighbouring word pairs, at the one
   with the smallest hash. So equal passages have equal windows wherever they stand, and one of
-  ``WINDOW + AROUND - 1`` words or more has at least one.
+  ``WINDOW + AROUND - 1`` words or more has at least one. A passage reaches at most
+  ``AROUND - 1`` words beyond its outer windows; so many words around them are compared
+  one by one to find its exact ends.
 
 Equal texts are one node; links between similar ones join nodes to groups. In every group the
 document with the smallest id keeps its text, and the others' spans are reported.
@@ -20,13 +22,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.links import components, link_buckets
 from quayside.llm.words import groups, mix, word_codes
 from quayside.llm.workers import map_batches, utf8
-from quayside.session import new_run_dir
+from quayside.session import cut_lineage, new_run_dir
 from quayside.sources.tables import read_table
 
 SHINGLE, SIMILARITY = 5, 0.8
@@ -88,14 +91,14 @@ def _fold(least: np.ndarray) -> np.ndarray:
 
 
 def text_units(docs: DataFrame) -> DataFrame:
-    """(doc_id, first, last, node, bands, shingles) of every window and paragraph.
+    """(doc_id, text_id, first, last, node, bands, shingles) of every window and paragraph.
 
     ``first`` and ``last`` are byte offsets, ``node`` is a digest of the words. Windows have no
     bands. Texts are compared in lower case, with white space as word border only.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, texts in groups(utf8(batch.column(1))):
+            for begin, texts in groups(utf8(batch.column(2))):
                 codes, first, last, owner = word_codes(texts)
                 start, digest = passage_windows(codes, owner)
                 text, a, b = owner[start], first[start], last[start + WINDOW - 1] if len(start) else start
@@ -103,15 +106,22 @@ def text_units(docs: DataFrame) -> DataFrame:
                 yield _units(batch, begin + text, a, b, digest, pa.nulls(len(start), pa.list_(pa.int64())), empty)
                 yield _paragraphs(batch, begin, texts, codes, first, last, owner)
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null"),
-                       rows, "doc_id long, first int, last int, node long, bands array<long>, shingles binary")
+    return map_batches(_identified(docs), rows, "doc_id long, text_id long, first int, last int, node long, "
+                                                "bands array<long>, shingles binary")
+
+
+def _identified(docs: DataFrame) -> DataFrame:
+    """(doc_id, text_id, text): an id may stand on several texts, so a digest tells them apart."""
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_id"), text.alias("text")) \
+        .filter("doc_id is not null")
 
 
 def _units(batch, text, first, last, digest, bands, shingles) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [batch.column(0).take(pa.array(text, pa.int64())), pa.array(first, pa.int32()), pa.array(last, pa.int32()),
+        [*(batch.column(k).take(pa.array(text, pa.int64())) for k in (0, 1)), pa.array(first, pa.int32()), pa.array(last, pa.int32()),
          pa.array(np.asarray(digest, np.uint64).view(np.int64)), bands, shingles],
-        ["doc_id", "first", "last", "node", "bands", "shingles"])
+        ["doc_id", "text_id", "first", "last", "node", "bands", "shingles"])
 
 
 def _paragraphs(batch, begin, texts, codes, first, last, owner) -> pa.RecordBatch:
@@ -149,45 +159,103 @@ def similar_pairs(cell: np.ndarray, shingles: pa.Array) -> tuple[np.ndarray, np.
     return np.array(a, np.int64), np.array(b, np.int64)
 
 
+def longer_units(anchored: DataFrame) -> DataFrame:
+    """(doc_id, text_id, first, last, node) of every anchor with 1 to ``AROUND - 1`` words before or after it.
+
+    ``anchored`` has (doc_id, text_id, text, anchors); an anchor is (first, last, root, leading), and
+    ``leading`` ones grow towards the text's begin. Equal words beside anchors of one root give equal nodes.
+    """
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, texts in groups(utf8(batch.column(2))):
+                codes, first, last, owner = word_codes(texts)
+                anchors = batch.column(3).slice(begin, len(texts))
+                text = np.repeat(np.arange(len(texts)), pc.list_value_length(anchors).to_numpy(zero_copy_only=False))
+                a, b, root, leading = (c.to_numpy(zero_copy_only=False) for c in anchors.flatten().flatten())
+                base = np.cumsum([0, *(len(t) + 1 for t in texts)])
+                place = first + base[owner]
+                word = np.where(leading, np.searchsorted(place, a + base[text]) - 1, np.searchsorted(place, b + base[text]))
+                code, inside = mix(root.view(np.uint64) + leading), np.ones(len(text), bool)
+                for _ in range(AROUND - 1):
+                    at = np.clip(word, 0, len(codes) - 1)
+                    inside &= (at == word) & (owner[at] == text)
+                    code = code * _NEXT + codes[at]
+                    yield pa.RecordBatch.from_arrays(
+                        [*(batch.column(k).take(pa.array(begin + text[inside])) for k in (0, 1)),
+                         pa.array(np.where(leading, first[at], a)[inside], pa.int32()),
+                         pa.array(np.where(leading, b, last[at])[inside], pa.int32()),
+                         pa.array(mix(code)[inside].view(np.int64))], ["doc_id", "text_id", "first", "last", "node"])
+                    word = word + np.where(leading, -1, 1)
+
+    return map_batches(anchored.select("doc_id", "text_id", "text", "anchors"), rows,
+                       "doc_id long, text_id long, first int, last int, node long")
+
+
+def _holders(units: DataFrame) -> DataFrame:
+    """(node, low, high): the smallest and largest doc_id that has each node."""
+    return units.groupBy("node").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+
+
+def _joined(spans: DataFrame, gap: int, *more: Column) -> DataFrame:
+    """Spans of one text that overlap or lie at most ``gap`` bytes apart, as one."""
+    by_place = Window.partitionBy("doc_id", "text_id").orderBy("first", "last")
+    reach = F.max("last").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    passage = F.sum("opens").over(by_place.rowsBetween(Window.unboundedPreceding, 0))
+    return (spans.withColumn("opens", F.when(F.col("first") <= reach + gap, 0).otherwise(1))
+            .withColumn("passage", passage).groupBy("doc_id", "text_id", "passage")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.min("kept_doc_id").alias("kept_doc_id"), *more)
+            .drop("passage"))
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """(doc_id, first, last, kept_doc_id): bytes [first, last) of a document repeat text of another one.
+    """(doc_id, text_id, first, last, kept_doc_id): bytes [first, last) of a document repeat text of another one.
 
-    Spans of one document don't overlap; a rest shorter than a window between two of them, as an
-    edit leaves it, belongs to the passage. Repeats inside one document, texts without words and
-    rows without a doc_id are left alone.
+    ``text_id`` is the text's ``xxhash64``. Spans of one document don't overlap; a rest shorter than a
+    window between two of them, as an edit leaves it, belongs to the passage. Repeats inside one document,
+    texts without words and rows without a doc_id are left alone.
     """
     spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "passages")
-    text_units(docs).write.parquet(path)
-    units = spark.read.parquet(path)
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    units = stored(text_units(docs), "units")
     paragraphs = units.filter("bands is not null")
     bands = paragraphs.groupBy("node").agg(F.first("bands").alias("bands")).select(F.explode("bands").alias("bucket"), "node")
     links = link_buckets(bands, similar_pairs, paragraphs.select("node", F.col("shingles").alias("payload")))
     joined = components(links)
-    nodes = units.groupBy("node").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    nodes = _holders(units)
     grouped = nodes.join(joined, "node").groupBy("root").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    similar = joined.join(grouped, "root").select("node", "low", "high")
-    repeated = nodes.filter("low != high").join(similar.select("node"), "node", "left_anti").unionByName(similar) \
-        .filter("low != high").select("node", F.col("low").alias("kept_doc_id"))
-    spans = units.select("doc_id", "first", "last", "node").join(repeated, "node").filter("doc_id != kept_doc_id")
-    by_place = Window.partitionBy("doc_id").orderBy("first", "last")
-    reach = F.max("last").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
-    passage = F.sum("opens").over(by_place.rowsBetween(Window.unboundedPreceding, 0))
-    return (spans.withColumn("opens", F.when(F.col("first") <= reach + 6 * WINDOW, 0).otherwise(1))
-            .withColumn("passage", passage).groupBy("doc_id", "passage")
-            .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.min("kept_doc_id").alias("kept_doc_id"))
-            .drop("passage"))
+    similar = joined.join(grouped, "root").select("node", "root", "low", "high")
+    repeated = nodes.filter("low != high").join(similar.select("node"), "node", "left_anti") \
+        .withColumn("root", F.col("node")).unionByName(similar) \
+        .filter("low != high").select("node", "root", F.col("low").alias("kept_doc_id"))
+    common = stored(units.select("doc_id", "text_id", "first", "last", "node").join(repeated, "node").drop("node"), "common")
+    runs = cut_lineage(_joined(common.filter("doc_id != kept_doc_id"), 0, F.min_by("root", "first").alias("head"),
+                               F.max_by("root", "last").alias("tail")))
+    outer = runs.select(F.explode(F.array(F.struct(F.col("head").alias("root"), F.lit(True).alias("leading")),
+                                          F.struct(F.col("tail").alias("root"), F.lit(False).alias("leading")))).alias("end")) \
+        .select("end.*").distinct()
+    anchors = stored(common.join(outer, "root").groupBy("doc_id", "text_id").agg(
+        F.collect_set(F.struct("first", "last", "root", "leading")).alias("anchors")), "anchors")
+    longer = stored(longer_units(_identified(docs).join(anchors, ["doc_id", "text_id"])), "longer")
+    reached = longer.join(_holders(longer).filter("low != high"), "node").filter("doc_id != low") \
+        .select("doc_id", "text_id", "first", "last", F.col("low").alias("kept_doc_id"))
+    return _joined(runs.drop("head", "tail").unionByName(reached), 6 * WINDOW)
 
 
 def without_passages(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """``docs`` with the spans cut out of ``text``; documents left without a word go, others keep their row."""
-    cuts = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("cuts"))
+    cuts = spans.groupBy("doc_id", "text_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("cuts"))
     data = F.col("d.text").cast("binary")
     kept = F.transform(F.col("c.cuts"), lambda cut, k: F.substring(
         data, F.when(k > 0, F.get(F.col("c.cuts"), k - 1)["last"]).otherwise(0) + 1,
         cut["first"] - F.when(k > 0, F.get(F.col("c.cuts"), k - 1)["last"]).otherwise(0)).cast("string"))
     tail = F.substring(data, F.element_at("c.cuts", -1)["last"] + 1, F.octet_length("d.text")).cast("string")
     text = F.when(F.col("c.cuts").isNull(), F.col("d.text")).otherwise(F.concat(F.array_join(kept, ""), tail))
-    joined = docs.alias("d").join(cuts.alias("c"), F.col("d.doc_id") == F.col("c.doc_id"), "left")
+    joined = docs.alias("d").join(cuts.alias("c"), (F.col("d.doc_id") == F.col("c.doc_id"))
+                                  & (F.xxhash64(F.col("d.text").cast("string")) == F.col("c.text_id")), "left")
     return joined.select(*(text.alias("text") if c == "text" else F.col(f"d.`{c}`") for c in docs.columns),
                          F.col("c.cuts").isNotNull().alias("_cut")) \
         .filter("not _cut or text rlike '[^ \\\\t-\\\\r]'").drop("_cut")
@@ -195,4 +263,4 @@ def without_passages(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
 def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage of a document that repeats text of a document with a smaller id."""
-    return repeated_passages(read_table(spark, folder, "documents"))
+    return repeated_passages(read_table(spark, folder, "documents")).drop("text_id")

@@ -111,6 +111,23 @@ def test_repeated_passages_inside_other_text(spark, no_docs):
     assert passages.repeated_passages(no_docs).count() == 0
 
 
+def test_repeated_passages_reach_their_exact_ends(spark):
+    rows, want = [], {}
+    for k in range(12):
+        # Made-up words at the borders keep the texts around a passage from agreeing by chance.
+        shared = prose(500 + k, 50 + k)
+        rows += [(k, f"{prose(600 + k, 30)} one {shared} two {prose(700 + k, 30)}"),
+                 (100 + k, f"{prose(800 + k, 20 + k)} three {shared}\nfour {prose(900 + k, 40)}")]
+        begin = rows[-1][1].index(shared)
+        want[100 + k] = (begin, begin + len(shared), k)
+    # A smaller document that holds only the end of a passage doesn't shorten it.
+    rows.append((-1, f"{prose(990, 30)} five {prose(500, 50)[-150:].split(' ', 1)[1]} six"))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    spans = {r.doc_id: (r.first, r.last, r.kept_doc_id) for r in found if r.doc_id >= 100}
+    assert {k: v[:2] for k, v in spans.items()} == {k: v[:2] for k, v in want.items()}
+    assert all(spans[k][2] == want[k][2] for k in want if k > 100)
+
+
 def test_every_passage_of_47_words_has_a_common_window():
     def windows(text):
         codes, _, _, owner = word_codes([b"other text", text.encode(), b"more"])
