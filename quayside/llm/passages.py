@@ -35,6 +35,8 @@ from quayside.sources.tables import read_table
 SHINGLE, SIMILARITY = 5, 0.8
 PARAGRAPH_WORDS = 50
 WINDOW, AROUND = 24, 24
+# Two passages around an edit are as far apart in both documents, give or take so many words.
+SHIFT = 4
 # At similarity 0.8 a band of 4 agrees in 41 % of cases, one of 7 bands at least in 97 %.
 BANDS, BAND_ROWS = 7, 4
 _NEXT = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -160,10 +162,12 @@ def similar_pairs(cell: np.ndarray, shingles: pa.Array) -> tuple[np.ndarray, np.
 
 
 def longer_units(anchored: DataFrame) -> DataFrame:
-    """(doc_id, text_id, first, last, node) of every anchor with 1 to ``AROUND - 1`` words before or after it.
+    """(doc_id, text_id, first, last, node, bridge) of every anchor with 1 to ``AROUND - 1`` words before or after it.
 
     ``anchored`` has (doc_id, text_id, text, anchors); an anchor is (first, last, root, leading), and
     ``leading`` ones grow towards the text's begin. Equal words beside anchors of one root give equal nodes.
+    A bridge reaches from one anchor to a near leading one; bridges between the same two roots have a
+    common node if they are equally long, give or take ``SHIFT`` words.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,20 +179,40 @@ def longer_units(anchored: DataFrame) -> DataFrame:
                 base = np.cumsum([0, *(len(t) + 1 for t in texts)])
                 place = first + base[owner]
                 word = np.where(leading, np.searchsorted(place, a + base[text]) - 1, np.searchsorted(place, b + base[text]))
+                yield _bridges(batch, begin, text, a, b, root, leading, word)
                 code, inside = mix(root.view(np.uint64) + leading), np.ones(len(text), bool)
                 for _ in range(AROUND - 1):
                     at = np.clip(word, 0, len(codes) - 1)
                     inside &= (at == word) & (owner[at] == text)
                     code = code * _NEXT + codes[at]
-                    yield pa.RecordBatch.from_arrays(
-                        [*(batch.column(k).take(pa.array(begin + text[inside])) for k in (0, 1)),
-                         pa.array(np.where(leading, first[at], a)[inside], pa.int32()),
-                         pa.array(np.where(leading, b, last[at])[inside], pa.int32()),
-                         pa.array(mix(code)[inside].view(np.int64))], ["doc_id", "text_id", "first", "last", "node"])
+                    yield _longer(batch, begin + text[inside], np.where(leading, first[at], a)[inside],
+                                  np.where(leading, b, last[at])[inside], mix(code)[inside], False)
                     word = word + np.where(leading, -1, 1)
 
     return map_batches(anchored.select("doc_id", "text_id", "text", "anchors"), rows,
-                       "doc_id long, text_id long, first int, last int, node long")
+                       "doc_id long, text_id long, first int, last int, node long, bridge boolean")
+
+
+def _longer(batch, text, first, last, node, bridge) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [*(batch.column(k).take(pa.array(text, pa.int64())) for k in (0, 1)), pa.array(first, pa.int32()),
+         pa.array(last, pa.int32()), pa.array(node.view(np.int64)), pa.array(np.full(len(text), bridge))],
+        ["doc_id", "text_id", "first", "last", "node", "bridge"])
+
+
+def _bridges(batch, begin, text, a, b, root, leading, word) -> pa.RecordBatch:
+    left, right = np.flatnonzero(~leading), np.flatnonzero(leading)
+    right = right[np.argsort(word[right], kind="stable")]
+    # ``word`` is the first one after the left anchor and the last one before the right anchor.
+    low = np.searchsorted(word[right], word[left])
+    count = np.searchsorted(word[right], word[left] + 2 * (AROUND - 1) + WINDOW) - low
+    i = np.repeat(left, count)
+    j = right[np.arange(len(i)) + np.repeat(low - np.cumsum(count) + count, count)]
+    i, j = i[text[i] == text[j]], j[text[i] == text[j]]
+    length = (word[j] - word[i]) // SHIFT
+    codes = root.view(np.uint64)
+    node = [mix(mix(codes[i] * _NEXT + codes[j]) + (length + k).astype(np.uint64)) for k in (0, 1)]
+    return _longer(batch, begin + np.tile(text[i], 2), np.tile(a[i], 2), np.tile(b[j], 2), np.concatenate(node), True)
 
 
 def _holders(units: DataFrame) -> DataFrame:
@@ -196,13 +220,15 @@ def _holders(units: DataFrame) -> DataFrame:
     return units.groupBy("node").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
 
 
-def _joined(spans: DataFrame, gap: int, *more: Column) -> DataFrame:
-    """Spans of one text that overlap or lie at most ``gap`` bytes apart, as one."""
+def _joined(spans: DataFrame, *more: Column) -> DataFrame:
+    """Spans of one text that overlap, as one; also over a gap shorter than a window that lies in a bridge."""
     by_place = Window.partitionBy("doc_id", "text_id").orderBy("first", "last")
-    reach = F.max("last").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    before = by_place.rowsBetween(Window.unboundedPreceding, -1)
+    reach, bridged = (F.max(F.when(kind, F.col("last"))).over(before) for kind in (~F.col("bridge"), F.col("bridge")))
+    together = (F.col("first") <= reach) | (F.col("first") <= reach + 6 * WINDOW) & (F.col("first") < bridged)
     passage = F.sum("opens").over(by_place.rowsBetween(Window.unboundedPreceding, 0))
-    return (spans.withColumn("opens", F.when(F.col("first") <= reach + gap, 0).otherwise(1))
-            .withColumn("passage", passage).groupBy("doc_id", "text_id", "passage")
+    return (spans.withColumn("opens", F.when(F.col("bridge") | together, 0).otherwise(1))
+            .withColumn("passage", passage).filter("not bridge").groupBy("doc_id", "text_id", "passage")
             .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.min("kept_doc_id").alias("kept_doc_id"), *more)
             .drop("passage"))
 
@@ -211,8 +237,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """(doc_id, text_id, first, last, kept_doc_id): bytes [first, last) of a document repeat text of another one.
 
     ``text_id`` is the text's ``xxhash64``. Spans of one document don't overlap; a rest shorter than a
-    window between two of them, as an edit leaves it, belongs to the passage. Repeats inside one document,
-    texts without words and rows without a doc_id are left alone.
+    window between two of them belongs to the passage if it is an edit: a document with a smaller id has both
+    sides too, as far apart. Repeats inside one document, texts without words and rows without a doc_id are
+    left alone.
     """
     spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "passages")
 
@@ -232,8 +259,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         .withColumn("root", F.col("node")).unionByName(similar) \
         .filter("low != high").select("node", "root", F.col("low").alias("kept_doc_id"))
     common = stored(units.select("doc_id", "text_id", "first", "last", "node").join(repeated, "node").drop("node"), "common")
-    runs = cut_lineage(_joined(common.filter("doc_id != kept_doc_id"), 0, F.min_by("root", "first").alias("head"),
-                               F.max_by("root", "last").alias("tail")))
+    runs = cut_lineage(_joined(common.filter("doc_id != kept_doc_id").withColumn("bridge", F.lit(False)), F.min_by("root", "first").alias("head"),
+                               F.max_by("root", "last").alias("tail"))).withColumn("bridge", F.lit(False))
     outer = runs.select(F.explode(F.array(F.struct(F.col("head").alias("root"), F.lit(True).alias("leading")),
                                           F.struct(F.col("tail").alias("root"), F.lit(False).alias("leading")))).alias("end")) \
         .select("end.*").distinct()
@@ -241,8 +268,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         F.collect_set(F.struct("first", "last", "root", "leading")).alias("anchors")), "anchors")
     longer = stored(longer_units(_identified(docs).join(anchors, ["doc_id", "text_id"])), "longer")
     reached = longer.join(_holders(longer).filter("low != high"), "node").filter("doc_id != low") \
-        .select("doc_id", "text_id", "first", "last", F.col("low").alias("kept_doc_id"))
-    return _joined(runs.drop("head", "tail").unionByName(reached), 6 * WINDOW)
+        .select("doc_id", "text_id", "first", "last", F.col("low").alias("kept_doc_id"), "bridge")
+    return _joined(runs.drop("head", "tail").unionByName(reached))
 
 
 def without_passages(docs: DataFrame, spans: DataFrame) -> DataFrame:

@@ -128,6 +128,15 @@ def test_repeated_passages_reach_their_exact_ends(spark):
     assert all(spans[k][2] == want[k][2] for k in want if k > 100)
 
 
+def test_only_edits_between_passages_belong_to_them(spark):
+    one, two, three = prose(40, 60), prose(41, 60), prose(42, 60)
+    rows = [(1, f"{one} old words {two}"), (2, three), (3, f"{one} new text {two}"), (4, f"{one} my own text {three}")]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = dict(rows)
+    assert sorted((r.doc_id, texts[r.doc_id][r.first:r.last]) for r in found) == \
+        sorted([(3, texts[3]), (4, one), (4, three)])
+
+
 def test_every_passage_of_47_words_has_a_common_window():
     def windows(text):
         codes, _, _, owner = word_codes([b"other text", text.encode(), b"more"])
