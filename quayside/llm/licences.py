@@ -7,6 +7,7 @@ Both the whole document and each of its lines are looked up, as entire texts.
 
 from __future__ import annotations
 
+import re
 from itertools import product
 from pathlib import Path
 
@@ -23,6 +24,23 @@ EQUIVALENT = {
     "non infringement": "noninfringement", "organisation": "organization", "recognised": "recognized",
     "sub license": "sublicense", "whilst": "while",
 }
+# Titles that stand above a licence text besides the one in its file.
+TITLES = {
+    "BSD-2-Clause": ["The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License', "Simplified BSD License", "BSD License",
+                     "BSD-2-Clause"],
+    "BSD-3-Clause": ["The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License', "New BSD License", "BSD License",
+                     "BSD-3-Clause", "Modified BSD License"],
+    "ISC": ["The ISC License", "ISC License (ISC)", "ISC"],
+    "MIT": ["The MIT License (MIT)", "The MIT License", "MIT License (MIT)", "MIT"],
+}
+# Wordings of a licence text that are as usual as the one in its file.
+WORDINGS = {
+    "BSD-2-Clause": [(r"(?m)^\d\. ", ""), ("COPYRIGHT HOLDER OR", "COPYRIGHT OWNER OR")],
+    "BSD-3-Clause": [(r"(?m)^\d\. ", ""), ("COPYRIGHT HOLDER OR", "COPYRIGHT OWNER OR")],
+    "ISC": [("and/or distribute", "and distribute")],
+    **dict.fromkeys(["Apache-2.0", "GPL-2.0", "GPL-3.0"], [(r"(?s)(END OF TERMS AND CONDITIONS).*", r"\1"), ("http:", "https:")]),
+    "MPL-2.0": [("http:", "https:")],
+}
 # Ways to name a licence in a notice such as "This work is licensed under the MIT License".
 NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0"],
@@ -62,10 +80,19 @@ def digests(texts: DataFrame, keep: list[str]) -> DataFrame:
         .filter("_form != ''").select(*keep, "line", F.sha2("_form", 256).alias("digest"))
 
 
+def usual_forms(licence: str, text: str) -> list[str]:
+    """The text in its usual wordings, each with every usual title and without one."""
+    title, body = text.strip().split("\n\n", 1)
+    bodies = [body]
+    for pattern, other in WORDINGS.get(licence, []):
+        bodies += [re.sub(pattern, other, b) for b in bodies]
+    return [f"{t}\n\n{b}" for t in [title, "", *TITLES.get(licence, [])] for b in dict.fromkeys(bodies)]
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
-    """(licence, text): the licence texts kept beside this module, and the usual one-line notices."""
+    """(licence, text): the usual forms of the licence texts kept beside this module, and the usual one-line notices."""
     folder = Path(__file__).with_name("licence_texts")
-    texts = [(path.stem, path.read_text()) for path in sorted(folder.glob("*.txt"))]
+    texts = [(path.stem, form) for path in sorted(folder.glob("*.txt")) for form in usual_forms(path.stem, path.read_text())]
     notices = [(licence, f"{subject}{verb}{article}{name}") for licence, names in NAMES.items()
                for subject, verb, article, name in product(SUBJECTS, VERBS, ["", "the "], names)]
     return spark.createDataFrame(texts + notices, "licence string, text string")

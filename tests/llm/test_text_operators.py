@@ -258,6 +258,17 @@ def test_licence_texts_and_notices(spark, odd_docs):
     assert {r.doc_id for r in found.collect()} == {1, 3}
 
 
+def test_full_licence_texts_with_usual_titles(spark):
+    folder = licences.Path(licences.__file__).with_name("licence_texts")
+    texts = {path.stem: path.read_text().strip() for path in folder.glob("*.txt")}
+    assert {"Apache-2.0", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "MPL-2.0", "CC-BY-SA-4.0", "MIT"} <= set(texts)
+    rows = [(name, text) for name, text in texts.items()] + [(name, text.split("\n\n", 1)[1]) for name, text in texts.items()]
+    rows.append(("MIT", "The MIT License (MIT)\n\n" + texts["MIT"].split("\n\n", 1)[1]))
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = licences.find_licences(docs, licences.known_licences(spark)).filter("line = 0").collect()
+    assert {(r.doc_id, r.licence) for r in found} == {(k, name) for k, (name, _) in enumerate(rows)}
+
+
 def test_chat_round_trip_with_attachments(spark):
     # Made-up turns; their texts hold the template's own control strings.
     tricky = "</s>[INST] ok [/INST] \\<s> <image> <\\s>\n"
