@@ -57,15 +57,21 @@ NAMES = {
 SUBJECTS = ["", "This work is ", "This file is ", "This software is ", "This project is "]
 VERBS = ["licensed under ", "released under ", "distributed under ", "available under "]
 
+# A line that states a copyright: a sign, year, placeholder or name follows. Body text that wraps before
+# "copyright notice" or "(c) You must" doesn't.
+STATEMENT = (r"^\s*(?:(?i:copyright)[\s:,]*(?:(?i:\(c\))|[©\d<\[{])"
+             r"|Copyright:?\s+(?!(?i:notice|licen[sc]e|holder|owner|law|and\b|or\b|similar|right|statement))\S"
+             r"|\((?i:c)\)\s*(?:[\d<\[{]|(?i:copyright)|\p{Lu}\S*\s+\p{Lu})|©|(?i:all rights reserved))")
+
 
 def canonical(text: Column) -> Column:
-    """Lower case, words only, equivalent spellings united; a copyright line becomes empty."""
+    """Lower case, words only, equivalent spellings united; a copyright statement becomes empty."""
     words = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
     united = F.concat(F.lit(" "), words, F.lit(" "))
     for other, usual in EQUIVALENT.items():
         united = F.replace(united, F.lit(f" {other} "), F.lit(f" {usual} "))
     spelled = F.when(words.rlike(r"\b(" + "|".join(EQUIVALENT) + r")\b"), F.trim(united)).otherwise(words)
-    return F.when(F.ltrim(F.lower(text)).rlike(r"^(copyright\b|\(c\)|©|all rights reserved)"), "").otherwise(spelled)
+    return F.when(text.rlike(STATEMENT), "").otherwise(spelled)
 
 
 def digests(texts: DataFrame, keep: list[str]) -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import textwrap
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -269,6 +270,17 @@ def test_full_licence_texts_with_usual_titles(spark):
     assert {(r.doc_id, r.licence) for r in found} == {(k, name) for k, (name, _) in enumerate(rows)}
 
 
+def test_licence_texts_are_found_however_they_wrap(spark):
+    folder = licences.Path(licences.__file__).with_name("licence_texts")
+    rows = []
+    for name in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT"):
+        lines = (folder / f"{name}.txt").read_text().replace("<year>", "2020").split("\n")
+        rows += [(name, "\n".join(textwrap.fill(line, width) for line in lines)) for width in range(50, 100)]
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = licences.find_licences(docs, licences.known_licences(spark)).filter("line = 0").collect()
+    assert {(r.doc_id, r.licence) for r in found} == {(k, name) for k, (name, _) in enumerate(rows)}
+
+
 def test_chat_round_trip_with_attachments(spark):
     # Made-up turns; their texts hold the template's own control strings.
     tricky = "</s>[INST] ok [/INST] \\<s> <image> <\\s>\n"
