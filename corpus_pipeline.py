@@ -26,12 +26,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
     An id on several rows keeps one row for each different text.
     """
-    groups = cut_lineage(near_duplicates.near_duplicates(docs).filter("doc_id is not null"))
-    others = groups.filter("doc_id != component_id").select("doc_id")
-    repeated = groups.groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    kept = docs.join(others, "doc_id", "left_anti")
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(
-        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(*docs.columns)
+    row, marked = ["doc_id", "_text_id"], docs.withColumn("_text_id", F.xxhash64("text"))
+    groups = cut_lineage(near_duplicates.near_duplicates(marked, carried=("_text_id",)).filter("doc_id is not null"))
+    others = groups.filter("doc_id != component_id").select(*row)
+    repeated = groups.groupBy(*row).count().filter("count > 1").select(*row)
+    kept = marked.join(others, row, "left_anti")
+    return kept.join(repeated, row, "left_anti").unionByName(
+        kept.join(repeated, row, "left_semi").dropDuplicates(["doc_id", "text"])).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -30,15 +30,16 @@ SEED = 42
 _BLOCK = 1 << 16
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4, carried: tuple[str, ...] = ()) -> DataFrame:
     """(doc_id, text) -> (doc_id, fingerprint, component_id), one row per input row.
 
     ``fingerprint`` is 16 hexadecimal digits. ``component_id`` is the smallest doc_id that
     links of at most ``distance`` differing bits reach. A text without words has fingerprint
     zero and is linked like any other. Rows without a doc_id take part; if no row of a
-    component has one, its component_id is NULL.
+    component has one, its component_id is NULL. ``carried`` names columns of type long that the
+    result has too.
     """
-    prints = cut_lineage(fingerprints(docs, shingle_words))
+    prints = cut_lineage(fingerprints(docs, shingle_words, carried))
     distinct = cut_lineage(prints.groupBy("node").agg(F.min("doc_id").alias("first_id")))
     found = components(link_buckets(_buckets(distinct, distance), lambda cell, codes: close_pairs(
         cell, codes.to_numpy(zero_copy_only=False).view(np.uint64), distance)))
@@ -48,18 +49,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4)
     ids = distinct.join(linked, "node", "left").select(
         "node", F.when(F.col("linked"), F.col("group_id")).otherwise(F.col("first_id")).alias("component_id"))
     return prints.join(ids, "node").select(
-        "doc_id", F.lower(F.lpad(F.hex("node"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", F.lower(F.lpad(F.hex("node"), 16, "0")).alias("fingerprint"), "component_id", *carried)
 
 
-def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """(doc_id, text) -> (doc_id, node): the fingerprint as a signed 64-bit number."""
+def fingerprints(docs: DataFrame, shingle_words: int, carried: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, text) -> (doc_id, node, *carried): the fingerprint as a signed 64-bit number."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = np.array([fingerprint(t, shingle_words) for t in utf8(batch.column(1))], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes.view(np.int64))], ["doc_id", "node"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes.view(np.int64)), *batch.columns[2:]],
+                                             ["doc_id", "node", *carried])
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), rows,
-                       "doc_id long, node long")
+    return map_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *carried), rows,
+                       ", ".join(f"{c} long" for c in ("doc_id", "node", *carried)))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

@@ -1,6 +1,7 @@
 """The corpus pipeline's stages, each on the documents its predecessor kept."""
 
 import corpus_pipeline
+from tests.llm.test_text_operators import prose
 
 
 def test_stages_keep_columns_and_clean_documents(spark, sf001, scratch_dir):
@@ -26,3 +27,13 @@ def test_stages_keep_columns_and_clean_documents(spark, sf001, scratch_dir):
 
 def test_odd_tables(spark, odd):
     assert corpus_pipeline.run(spark, odd).count() > 0
+
+
+def test_texts_under_one_id_are_told_apart(spark, sf001):
+    copied, own, shared = prose(1, 300), prose(2, 300), prose(3, 80)
+    docs = spark.createDataFrame([(1, copied), (2, copied), (2, own), (2, own)], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, sf001)
+    assert sorted(map(tuple, kept.collect())) == sorted([(1, copied), (2, own)])
+    docs = spark.createDataFrame([(1, f"{shared} one"), (2, f"{prose(4, 80)} {shared}"), (2, own)], "doc_id long, text string")
+    left = corpus_pipeline.cut_repeated_passages(spark, docs, sf001)
+    assert sorted(map(tuple, left.collect())) == sorted([(1, f"{shared} one"), (2, prose(4, 80) + " "), (2, own)])
