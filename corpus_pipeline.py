@@ -43,8 +43,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    found = decontamination.find_benchmark_passages(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    # Texts are searched under their digest, so documents without an id, or with a shared one, are told apart.
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = decontamination.find_benchmark_passages(texts, read_table(spark, folder, "benchmark"))
+    hit = found.select(F.col("doc_id").alias("_text_id")).distinct()
+    return docs.join(hit, F.xxhash64("text") == F.col("_text_id"), "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -37,3 +37,11 @@ def test_texts_under_one_id_are_told_apart(spark, sf001):
     docs = spark.createDataFrame([(1, f"{shared} one"), (2, f"{prose(4, 80)} {shared}"), (2, own)], "doc_id long, text string")
     left = corpus_pipeline.cut_repeated_passages(spark, docs, sf001)
     assert sorted(map(tuple, left.collect())) == sorted([(1, f"{shared} one"), (2, prose(4, 80) + " "), (2, own)])
+
+
+def test_benchmark_texts_go_whatever_their_id(spark, sf001):
+    item = spark.read.parquet(f"{sf001}/benchmark.parquet").filter("text is not null").orderBy("item_id").first().text
+    hit, clean = f"{prose(5, 50)} {item} {prose(6, 20)}", prose(7, 100)
+    docs = spark.createDataFrame([(None, hit), (None, clean), (7, hit), (7, clean), (8, None)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_documents(spark, docs, sf001)
+    assert set(map(tuple, kept.collect())) == {(None, clean), (7, clean), (8, None)}
