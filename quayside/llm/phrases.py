@@ -4,9 +4,12 @@ Every n-gram gets a Rabin-Karp fingerprint from prefix polynomials over the code
 Fingerprints are counted in three sweeps: single words, pairs, then longer phrases. An n-gram
 can only be frequent if the shorter ones in it are, so each sweep skips those that the one
 before ruled out; it knows them from a bitmap of fixed size, in which a collision lets a rare
-n-gram through but never hides a frequent one. A last sweep cuts the surviving phrases out of
-the texts, once for each block of text, and counts them by their words. Fingerprints
-therefore decide only what is looked at, and the counts are exact.
+n-gram through but never hides a frequent one.
+
+Each count comes with a pointer to one text that holds the n-gram. A last sweep follows the
+pointers of the frequent ones and cuts the phrases out of these texts, so only frequent phrases
+ever become text. Within a block of text n-grams are told apart by their words; between blocks
+by 96 bits from two independent polynomials.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.words import mix
@@ -28,12 +31,12 @@ from quayside.llm.workers import map_batches, utf8
 from quayside.session import cut_lineage
 from quayside.sources.tables import read_table
 
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 23
 FILTER_BITS = 26
-_BASE = 0x9E3779B97F4A7C15
+_BASES = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 # A byte that no UTF-8 text holds marks where a phrase has to end.
 _STOP = b"\xff"
-_BORDER = re.compile(rb"[ \xff]")
+_BORDER = re.compile(rb"[ \t.,;:!?\n\v\f\r]")
 _LETTERS = bytes(255 if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else ord(chr(b).lower()) if b < 128 else b
                  for b in range(256))
 
@@ -52,76 +55,111 @@ def phrase_scores(docs: DataFrame, min_count: int = 100, max_words: int = 5, top
     one without frequent phrases, gives no rows. Ties in score go to the more frequent phrase,
     then to the smaller one in byte order.
     """
-    counts = cut_lineage(phrase_counts(docs, min_count, max_words))
-    total = counts.filter("words = 0").select("lang", F.col("n").alias("total"))
-    known = counts.filter("words > 0").select("lang", "phrase", "n")
-    candidates = counts.filter("words > 1").select("lang", "phrase", F.col("n").alias("a"), F.split("phrase", " ").alias("w"))
-
-    def joined(start, length):
-        return F.array_join(F.slice("w", start, length), " ")
-
-    size = F.size("w")
-    cuts = candidates.select("*", F.explode(F.sequence(F.lit(1), size - 1)).alias("k")) \
-        .select("lang", "phrase", "a", "k", joined(F.lit(1), F.col("k")).alias("left"),
-                joined(F.col("k") + 1, size - F.col("k")).alias("right"))
-    for side, name in (("left", "l"), ("right", "r")):
-        cuts = cuts.join(known.select("lang", F.col("phrase").alias(side), F.col("n").alias(name)), ["lang", side])
+    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string"))
+    counts = frequent_prints(texts, min_count, max_words)
+    found = cut_lineage(_phrases(texts, counts, max_words))
+    total = found.filter("words = 0").groupBy("lang").agg(F.sum("n").alias("total"))
+    cuts = found.filter("words > 0").drop("n").distinct()
+    for size, side, name in (("words", "whole", "a"), ("k", "left", "l"), ("rest", "right", "r")):
+        known = counts.select(F.col("size").alias(size), F.struct("print", "check").alias(side), F.col("n").alias(name))
+        cuts = cuts.join(known, [size, side])
     # Decimals hold the products exactly, where 64 bits could overflow.
     score = F.expr("(cast(a as decimal(15,0)) * cast(total * 1000 as decimal(20,0)))"
                    " div (cast(l as decimal(15,0)) * cast(r as decimal(15,0)))")
     weakest = cuts.join(total, "lang").withColumn("score", score).groupBy("lang", "phrase").agg(
-        F.min(F.struct("score", "k", "a", "l", "r", F.col("total").alias("n"))).alias("cut"))
-    inner = candidates.filter(size > 2).select("lang", "a", "w", F.explode(F.sequence(F.lit(2), size - 1)).alias("m")) \
+        F.min(F.struct("score", "k", "a", "l", "r", F.col("total").alias("n"))).alias("cut")).select("lang", "phrase", "cut.*")
+    size = F.size("w")
+    inner = cuts.filter("words > 2 and k = 1").select("lang", "a", F.split("phrase", " ").alias("w")) \
+        .select("lang", "a", "w", F.explode(F.sequence(F.lit(2), size - 1)).alias("m")) \
         .select("lang", "a", "w", "m", F.explode(F.sequence(F.lit(1), size - F.col("m") + 1)).alias("at")) \
-        .groupBy("lang", joined(F.col("at"), F.col("m")).alias("phrase")).agg(F.max("a").alias("longer"))
-    kept = weakest.select("lang", "phrase", "cut.*").join(inner, ["lang", "phrase"], "left") \
+        .groupBy("lang", F.array_join(F.slice("w", F.col("at"), F.col("m")), " ").alias("phrase")).agg(F.max("a").alias("longer"))
+    kept = weakest.join(inner, ["lang", "phrase"], "left") \
         .filter(F.col("longer").isNull() | (100 * F.col("longer") < absorbed_percent * F.col("a")))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return kept.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top) \
         .select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
 
 
-def phrase_counts(docs: DataFrame, min_count: int, max_words: int) -> DataFrame:
-    """(lang, text) -> (lang, phrase, words, n): all phrases up to ``max_words`` words with ``n >= min_count``.
+def frequent_prints(texts: DataFrame, min_count: int, max_words: int) -> DataFrame:
+    """(size, print, check, n, mark) of all n-grams up to ``max_words`` words with ``n >= min_count``.
 
-    The row with no words has the number of all words of its language.
+    ``mark`` is the smallest mark of a text that holds the n-gram.
     """
-    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string"))
     frequent: dict[int, np.ndarray] = {}
-    for sizes in ((1,), (2,), tuple(range(3, max_words + 1))):
-        if sizes:
-            found = _fingerprint_counts(texts, sizes, frequent).groupBy("size", "print").agg(F.sum("n").alias("n"))
-            frequent |= _bitmaps(found.filter(F.col("n") >= min_count), sizes)
-
-    def materialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, block in _blocks(batches, max_words):
-            rows = [("", 0, int(block.starts(1).sum()))]
-            for size in range(1, max_words + 1):
-                at = np.flatnonzero(_possible(block, size, frequent) & _held(frequent[size], block.prints(size)))
-                first, number = block.distinct(at, size)
-                rows += [(b" ".join(block.words[i] for i in block.ids[k:k + size]).decode(), size, n)
-                         for k, n in zip(first.tolist(), number.tolist())]
-            phrase, size, number = zip(*rows)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(rows)), pa.array(phrase), pa.array(size, pa.int32()),
-                                              pa.array(number, pa.int64())], ["lang", "phrase", "words", "n"])
-
-    return map_batches(texts, materialise, "lang string, phrase string, words int, n long") \
-        .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).filter((F.col("n") >= min_count) | (F.col("words") == 0))
+    levels = []
+    for sizes in filter(None, ((1,), (2,), tuple(range(3, max_words + 1)))):
+        found = _fingerprint_counts(texts, sizes, frequent).groupBy("size", "print", "check").agg(
+            F.sum("n").alias("n"), F.min("mark").alias("mark")).filter(F.col("n") >= min_count)
+        levels.append(cut_lineage(found))
+        frequent |= _bitmaps(levels[-1], sizes, F.col("print"))
+    return reduce(DataFrame.unionByName, levels)
+
+
+def _fingerprint_counts(texts: DataFrame, sizes: tuple[int, ...], frequent: dict[int, np.ndarray]) -> DataFrame:
+    """How often each n-gram that may be frequent occurs in each block."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches, max(sizes)):
+            for size in sizes:
+                first, n = block.distinct(np.flatnonzero(_possible(block, size, frequent)), size)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.full(len(n), size, np.int32)), *block.keys(first, size), pa.array(n.astype(np.int64)),
+                    pa.array(block.marks[first])], ["size", "print", "check", "n", "mark"])
+
+    return map_batches(texts, rows, "size int, print long, check int, n long, mark int")
+
+
+def _phrases(texts: DataFrame, counts: DataFrame, max_words: int) -> DataFrame:
+    """The frequent phrases, found through their pointers, with the keys of both parts of every cut.
+
+    One row without words for each block has the number ``n`` of its words.
+    """
+    sizes = tuple(range(2, max_words + 1))
+    wanted = _bitmaps(counts.filter("size > 1"), sizes, _pointer(F.col("print"), F.col("mark").cast("long")))
+    key = pa.struct([("print", pa.int64()), ("check", pa.int32())])
+    names = ["lang", "phrase", "words", "k", "rest", "whole", "left", "right", "n"]
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches, max_words):
+            none = pa.nulls(1, key)
+            yield pa.RecordBatch.from_arrays([
+                pa.array([block.lang]), pa.array([""]), *(pa.array([0], pa.int32()) for _ in range(3)), none, none, none,
+                pa.array([int(block.starts(1).sum())])], names)
+            for size in sizes:
+                there = _held(wanted[size], _pointer(block.prints(size).view(np.int64), block.marks.astype(np.int64)))
+                first, _ = block.distinct(np.flatnonzero(block.starts(size) & there), size)
+                phrase = pa.array([b" ".join(block.words[i] for i in block.ids[f:f + size]).decode() for f in first.tolist()], pa.string())
+                for k in range(1, size):
+                    keys = [pa.StructArray.from_arrays(block.keys(at, m), fields=list(key))
+                            for at, m in ((first, size), (first, k), (first + k, size - k))]
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array([block.lang] * len(first), pa.string()), phrase,
+                        *(pa.array(np.full(len(first), m, np.int32)) for m in (size, k, size - k)), *keys,
+                        pa.nulls(len(first), pa.int64())], names)
+
+    part = "struct<print: long, check: int>"
+    return map_batches(texts, rows, "lang string, phrase string, words int, k int, rest int, "
+                                    f"whole {part}, left {part}, right {part}, n long")
+
+
+def _pointer(prints, marks):
+    """An n-gram and a text in one number; for columns and arrays alike."""
+    return prints.bitwiseXOR(F.shiftleft(marks, 32)) if isinstance(prints, Column) else prints ^ (marks << 32)
 
 
 class _Block:
-    """Consecutive words of texts in one language; the first ``carried`` were counted before."""
+    """Words of some texts in one language; the first ``carried`` were counted before."""
 
-    def __init__(self, lang: str, tokens: list[bytes], carried: int):
-        numbers = defaultdict(count().__next__, {})
+    def __init__(self, lang: str, tokens: list[bytes], marks: np.ndarray, carried: int = 0):
+        numbers = defaultdict(count().__next__)
         numbers[_STOP]
-        self.carried = carried
+        self.lang, self.marks, self.carried = lang, marks, carried
         self.ids = np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens))
         self.words = list(numbers)
         seed = xxhash.xxh64_intdigest(lang.encode())
-        codes = np.array([xxhash.xxh64_intdigest(w, seed) for w in self.words], np.uint64)[self.ids]
-        power, self._inverse = _powers(1 << max(10, len(tokens).bit_length()))
-        self._sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes * power[:len(codes)])))
+        codes = np.frombuffer(b"".join([xxhash.xxh3_128_digest(w, seed) for w in self.words]), np.uint64).reshape(-1, 2)
+        self._power = _powers(1 << max(10, len(tokens).bit_length()))
+        self._sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes[self.ids, k] * self._power[k][0][:len(tokens)])))
+                      for k in (0, 1)]
         self._stops = np.concatenate(([0], np.cumsum(self.ids == 0)))
 
     def starts(self, size: int) -> np.ndarray:
@@ -133,52 +171,88 @@ class _Block:
             whole[:max(0, self.carried - size + 1)] = False
         return whole
 
+    def _polynomial(self, k: int, at: np.ndarray | slice, to: np.ndarray | slice, size: int) -> np.ndarray:
+        return mix((self._sums[k][to] - self._sums[k][at]) * self._power[k][1][at] + np.uint64(size))
+
     def prints(self, size: int) -> np.ndarray:
         """The fingerprint of the n-gram at each position, as far as there is one."""
         last = max(0, len(self.ids) - size + 1)
         out = np.zeros(len(self.ids), np.uint64)
-        out[:last] = mix((self._sums[size:] - self._sums[:last]) * self._inverse[:last] + np.uint64(size))
+        out[:last] = self._polynomial(0, slice(last), slice(size, size + last), size)
         return out
 
+    def keys(self, at: np.ndarray, size: int) -> list[pa.Array]:
+        """The fingerprints of the n-grams at the positions ``at`` and 32 further bits of each."""
+        return [pa.array(self._polynomial(0, at, at + size, size).view(np.int64)),
+                pa.array((self._polynomial(1, at, at + size, size) >> np.uint64(32)).astype(np.uint32).view(np.int32))]
+
     def distinct(self, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """One position and the number of each n-gram at the positions ``at``, compared word by word."""
-        key = np.zeros(len(at), np.int64)
-        for k in range(size):
-            _, first, key, number = np.unique(key * len(self.words) + self.ids[at + k], True, True, True)
+        key, span = self.ids[at], len(self.words)
+        for k in range(1, size):
+            if span * len(self.words) >= 1 << 62:
+                known, key = np.unique(key, return_inverse=True)
+                span = len(known)
+            key, span = key * len(self.words) + self.ids[at + k], span * len(self.words)
+        _, first, number = np.unique(key, return_index=True, return_counts=True)
         return at[first], number
 
 
 @lru_cache(maxsize=4)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers 0 to n-1 of the base and of its inverse, modulo 2**64."""
-    both = (_BASE, pow(_BASE, -1, 1 << 64))
-    return tuple(np.cumprod(np.array([1] + [b] * (n - 1), np.uint64)) for b in both)
+def _powers(n: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Powers 0 to n-1 of both bases and of their inverses, modulo 2**64."""
+    return [tuple(np.cumprod(np.array([1] + [b] * (n - 1), np.uint64)) for b in (base, pow(base, -1, 1 << 64)))
+            for base in _BASES]
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], max_words: int) -> Iterator[tuple[str, _Block]]:
-    """All texts as blocks of bounded size, however long a text is.
+def _blocks(batches: Iterator[pa.RecordBatch], max_words: int) -> Iterator[_Block]:
+    """All texts as blocks of bounded size.
 
-    Each block starts with the last words of the one before, so no phrase is lost at a border.
+    A text too long for one block is cut between words. Its next block starts with the last
+    words of the one before, so no phrase is lost at a border.
     """
     for batch in batches:
         texts = defaultdict(list)
         for lang, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
             texts[lang].append(text)
         for lang, group in texts.items():
-            data = _STOP.join(group).translate(_LETTERS)
-            tail: list[bytes] = []
-            begin = 0
-            while begin < len(data):
-                border = _BORDER.search(data, begin + BLOCK_BYTES)
-                end = border.start() if border else len(data)
-                tokens = tail + [t for t in data[begin:end].replace(_STOP, b" \xff ").split(b" ") if t]
-                yield lang, _Block(lang, tokens, len(tail))
-                tail = tokens[1 - max_words:] if max_words > 1 else []
-                begin = end
+            tokens, marks, size = [], [], 0
+            for text in group:
+                mark = xxhash.xxh32_intdigest(text) >> 1
+                if len(text) > BLOCK_BYTES:
+                    tail: list[bytes] = []
+                    for piece in _pieces(text):
+                        own = tail + _tokens(piece)
+                        yield _Block(lang, own, np.full(len(own), mark, np.int32), len(tail))
+                        tail = own[max(0, len(own) - max_words + 1):]
+                    continue
+                own = _tokens(text)
+                own.append(_STOP)
+                tokens += own
+                marks.append((mark, len(own)))
+                size += len(text)
+                if size > BLOCK_BYTES:
+                    yield _Block(lang, tokens, np.repeat(*np.array(marks, np.int32).T))
+                    tokens, marks, size = [], [], 0
+            if tokens:
+                yield _Block(lang, tokens, np.repeat(*np.array(marks, np.int32).T))
+
+
+def _tokens(text: bytes) -> list[bytes]:
+    return text.translate(_LETTERS).replace(_STOP, b" \xff ").split()
+
+
+def _pieces(text: bytes) -> Iterator[bytes]:
+    begin = 0
+    while begin < len(text):
+        border = _BORDER.search(text, begin + BLOCK_BYTES)
+        end = border.start() if border else len(text)
+        yield text[begin:end]
+        begin = end
 
 
 def _held(bitmap: np.ndarray, prints: np.ndarray) -> np.ndarray:
-    place = prints >> np.uint64(64 - FILTER_BITS)
+    place = prints.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
     return (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
 
 
@@ -193,23 +267,9 @@ def _possible(block: _Block, size: int, frequent: dict[int, np.ndarray]) -> np.n
     return out
 
 
-def _fingerprint_counts(texts: DataFrame, sizes: tuple[int, ...], frequent: dict[int, np.ndarray]) -> DataFrame:
-    """(size, print, n): how often each n-gram that may be frequent occurs in each block."""
-    max_words = max(sizes)
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, block in _blocks(batches, max_words):
-            for size in sizes:
-                found, n = np.unique(block.prints(size)[_possible(block, size, frequent)], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), size, np.int32)), pa.array(found.view(np.int64)),
-                                                  pa.array(n.astype(np.int64))], ["size", "print", "n"])
-
-    return map_batches(texts, rows, "size int, print long, n long")
-
-
-def _bitmaps(found: DataFrame, sizes: tuple[int, ...]) -> dict[int, np.ndarray]:
-    """For each size the fingerprints in ``found`` as ``2**FILTER_BITS`` bits, whatever their number."""
-    place = F.shiftrightunsigned("print", 64 - FILTER_BITS)
+def _bitmaps(found: DataFrame, sizes: tuple[int, ...], number: Column) -> dict[int, np.ndarray]:
+    """For each size the 64-bit numbers of ``found`` as ``2**FILTER_BITS`` bits, however many there are."""
+    place = F.shiftrightunsigned(number, 64 - FILTER_BITS)
     words = found.select("size", F.shiftright(place, 6).alias("word"), place.bitwiseAND(F.lit(63)).cast("int").alias("bit")) \
         .groupBy("size", "word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
     size, word, bits = (words[c].to_numpy() for c in ("size", "word", "bits"))

@@ -65,7 +65,7 @@ def test_long_texts_are_counted_in_blocks(monkeypatch):
     for size in (phrases.BLOCK_BYTES, 97):
         monkeypatch.setattr(phrases, "BLOCK_BYTES", size)
         found = Counter()
-        for _, block in phrases._blocks(iter([batch]), 5):
+        for block in phrases._blocks(iter([batch]), 5):
             for n in range(1, 6):
                 found.update(block.prints(n)[block.starts(n)].tolist())
         sums.append(found)
@@ -74,7 +74,7 @@ def test_long_texts_are_counted_in_blocks(monkeypatch):
 
 def test_colliding_fingerprints_stay_apart():
     rows = pa.RecordBatch.from_arrays([pa.array(["en"]), pa.array(["a b c. a b d, a b"])], ["lang", "text"])
-    (_, block), = phrases._blocks(iter([rows]), 5)
+    block, = phrases._blocks(iter([rows]), 5)
     everywhere = np.flatnonzero(block.starts(2))
     first, number = block.distinct(everywhere, 2)
     assert {(block.words[block.ids[k]], block.words[block.ids[k + 1]]): n for k, n in zip(first, number)} == {
