@@ -33,8 +33,9 @@ class _Chunks(dict):
     def __missing__(self, chunk: str) -> bytes:
         if self.before and (not chunk or chunk[0].isspace()):
             raise _Irregular
-        # A letter followed by one mark at the end is cut there by every pattern: fewer distinct chunks.
-        if len(chunk) > 1 and chunk[-1] in self.marks and chunk[-2].isalpha():
+        # An ASCII letter followed by one mark at the end is cut there by every pattern: fewer distinct chunks.
+        # After other letters normalising may join the two, as in "İ.".
+        if len(chunk) > 1 and chunk[-1] in self.marks and chunk[-2].isascii() and chunk[-2].isalpha():
             ids = self[chunk[:-1]] + self.marks[chunk[-1]]
         else:
             ids = self._encode(self.before + chunk)

@@ -33,6 +33,7 @@ from quayside.sources.tables import read_table
 
 BLOCK_BYTES = 1 << 23
 FILTER_BITS = 26
+CELLS_PER_PARTITION = 64
 _BASES = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 # A byte that no UTF-8 text holds marks where a phrase has to end.
 _STOP = b"\xff"
@@ -88,24 +89,38 @@ def frequent_prints(texts: DataFrame, min_count: int, max_words: int) -> DataFra
     frequent: dict[int, np.ndarray] = {}
     levels = []
     for sizes in filter(None, ((1,), (2,), tuple(range(3, max_words + 1)))):
-        found = _fingerprint_counts(texts, sizes, frequent).groupBy("size", "print", "check").agg(
-            F.sum("n").alias("n"), F.min("mark").alias("mark")).filter(F.col("n") >= min_count)
+        found = _fingerprint_counts(texts, sizes, frequent).groupBy("cell", "size", "print", "check").agg(
+            F.sum("n").alias("n"), F.min("mark").alias("mark")).filter(F.col("n") >= min_count).drop("cell")
         levels.append(cut_lineage(found))
         frequent |= _bitmaps(levels[-1], sizes, F.col("print"))
     return reduce(DataFrame.unionByName, levels)
 
 
 def _fingerprint_counts(texts: DataFrame, sizes: tuple[int, ...], frequent: dict[int, np.ndarray]) -> DataFrame:
-    """How often each n-gram that may be frequent occurs in each block."""
+    """How often each n-gram that may be frequent occurs in each block.
+
+    N-grams are far more than words, so they are shuffled as arrays, by ranges of fingerprints
+    (``cell``): that takes about half the bytes of single rows.
+    """
+    cells = CELLS_PER_PARTITION * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches, max(sizes)):
             for size in sizes:
                 first, n = block.distinct(np.flatnonzero(_possible(block, size, frequent)), size)
+                prints, check = block.keys(first, size)
+                cell = ((prints.view(np.uint64) >> np.uint64(32)) % np.uint64(cells)).astype(np.int32)
+                order = np.argsort(cell, kind="stable")
+                begin = np.flatnonzero(np.diff(cell[order], prepend=-1))
+                ends = pa.array(np.append(begin, len(order)), pa.int32())
+                values = prints, check, n.astype(np.int32), block.marks[first]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(n), size, np.int32)), *block.keys(first, size), pa.array(n.astype(np.int64)),
-                    pa.array(block.marks[first])], ["size", "print", "check", "n", "mark"])
+                    pa.array(cell[order][begin]), pa.array(np.full(len(begin), size, np.int32)),
+                    *(pa.ListArray.from_arrays(ends, pa.array(v[order])) for v in values)],
+                    ["cell", "size", "print", "check", "n", "mark"])
 
-    return map_batches(texts, rows, "size int, print long, check int, n long, mark int")
+    packed = map_batches(texts, rows, "cell int, size int, print array<long>, check array<int>, n array<int>, mark array<short>")
+    return packed.repartition("cell").select("cell", "size", F.inline(F.arrays_zip("print", "check", "n", "mark")))
 
 
 def _phrases(texts: DataFrame, counts: DataFrame, max_words: int) -> DataFrame:
@@ -129,7 +144,7 @@ def _phrases(texts: DataFrame, counts: DataFrame, max_words: int) -> DataFrame:
                 first, _ = block.distinct(np.flatnonzero(block.starts(size) & there), size)
                 phrase = pa.array([b" ".join(block.words[i] for i in block.ids[f:f + size]).decode() for f in first.tolist()], pa.string())
                 for k in range(1, size):
-                    keys = [pa.StructArray.from_arrays(block.keys(at, m), fields=list(key))
+                    keys = [pa.StructArray.from_arrays(list(map(pa.array, block.keys(at, m))), fields=list(key))
                             for at, m in ((first, size), (first, k), (first + k, size - k))]
                     yield pa.RecordBatch.from_arrays([
                         pa.array([block.lang] * len(first), pa.string()), phrase,
@@ -143,7 +158,7 @@ def _phrases(texts: DataFrame, counts: DataFrame, max_words: int) -> DataFrame:
 
 def _pointer(prints, marks):
     """An n-gram and a text in one number; for columns and arrays alike."""
-    return prints.bitwiseXOR(F.shiftleft(marks, 32)) if isinstance(prints, Column) else prints ^ (marks << 32)
+    return prints.bitwiseXOR(F.shiftleft(marks, 48)) if isinstance(prints, Column) else prints ^ (marks << 48)
 
 
 class _Block:
@@ -181,10 +196,10 @@ class _Block:
         out[:last] = self._polynomial(0, slice(last), slice(size, size + last), size)
         return out
 
-    def keys(self, at: np.ndarray, size: int) -> list[pa.Array]:
+    def keys(self, at: np.ndarray, size: int) -> list[np.ndarray]:
         """The fingerprints of the n-grams at the positions ``at`` and 32 further bits of each."""
-        return [pa.array(self._polynomial(0, at, at + size, size).view(np.int64)),
-                pa.array((self._polynomial(1, at, at + size, size) >> np.uint64(32)).astype(np.uint32).view(np.int32))]
+        return [self._polynomial(0, at, at + size, size).view(np.int64),
+                (self._polynomial(1, at, at + size, size) >> np.uint64(32)).astype(np.uint32).view(np.int32)]
 
     def distinct(self, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """One position and the number of each n-gram at the positions ``at``, compared word by word."""
@@ -218,12 +233,12 @@ def _blocks(batches: Iterator[pa.RecordBatch], max_words: int) -> Iterator[_Bloc
         for lang, group in texts.items():
             tokens, marks, size = [], [], 0
             for text in group:
-                mark = xxhash.xxh32_intdigest(text) >> 1
+                mark = xxhash.xxh32_intdigest(text) >> 17
                 if len(text) > BLOCK_BYTES:
                     tail: list[bytes] = []
                     for piece in _pieces(text):
                         own = tail + _tokens(piece)
-                        yield _Block(lang, own, np.full(len(own), mark, np.int32), len(tail))
+                        yield _Block(lang, own, np.full(len(own), mark, np.int16), len(tail))
                         tail = own[max(0, len(own) - max_words + 1):]
                     continue
                 own = _tokens(text)
@@ -232,10 +247,15 @@ def _blocks(batches: Iterator[pa.RecordBatch], max_words: int) -> Iterator[_Bloc
                 marks.append((mark, len(own)))
                 size += len(text)
                 if size > BLOCK_BYTES:
-                    yield _Block(lang, tokens, np.repeat(*np.array(marks, np.int32).T))
+                    yield _Block(lang, tokens, _repeated(marks))
                     tokens, marks, size = [], [], 0
             if tokens:
-                yield _Block(lang, tokens, np.repeat(*np.array(marks, np.int32).T))
+                yield _Block(lang, tokens, _repeated(marks))
+
+
+def _repeated(marks: list[tuple[int, int]]) -> np.ndarray:
+    mark, times = np.array(marks).T
+    return np.repeat(mark.astype(np.int16), times)
 
 
 def _tokens(text: bytes) -> list[bytes]:
