@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import month_start
-from quayside.plans.model import conform, customer_geography
+from quayside.functions.money import round_x100
+from quayside.plans.model import conform, customer_geography, order_line_totals
 from quayside.sources import tables
 
 
@@ -80,3 +81,76 @@ def order_fulfilment_by_state(spark: SparkSession, folder: str) -> DataFrame:
             F.avg(F.datediff("delivered_on", "order_date")).alias("avg_days"))
     return conform(out, "country_name string, state_province_code string, month date, n_orders bigint, "
                         "n_delivered bigint, n_on_time bigint, n_in_full bigint, n_perfect bigint, avg_days double")
+
+
+def last_price_paid(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order line with the price the same customer last paid for that item on an earlier date.
+
+    Lines are reduced to one row per customer, item and date before anything looks back, so a
+    customer who orders one item all the time has as many rows there as days.
+    """
+    lines = tables.order_lines(spark, folder).select("order_line_id", "order_id", "stock_item_id", "unit_price") \
+        .join(tables.orders(spark, folder).select("order_id", "customer_id", "order_date"), "order_id")
+    key = ["customer_id", "stock_item_id", "order_date"]
+    priced = F.when(F.col("unit_price").isNotNull(), F.struct("order_id", "order_line_id", "unit_price"))
+    days = lines.groupBy(*key).agg(F.max(priced).alias("line"))
+    earlier = Window.partitionBy("customer_id", "stock_item_id").orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
+    dated = F.when(F.col("line").isNotNull(), F.struct(F.col("order_date").alias("day"), "line"))
+    last = days.select(*key, F.last(dated, ignorenulls=True).over(earlier).alias("last"))
+    out = lines.join(last, key).withColumns({
+        "last_order_line_id": F.col("last.line.order_line_id"), "last_order_date": F.col("last.day"),
+        "last_price": F.col("last.line.unit_price")})
+    return conform(out, "order_line_id bigint, customer_id bigint, stock_item_id bigint, order_date date, "
+                        "unit_price decimal(18,2), last_order_line_id bigint, last_order_date date, last_price decimal(18,2)")
+
+
+def order_backlog_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and value of the orders that wait for their invoice at the end of each day.
+
+    Each order counts up on its date and down when it is invoiced. Only the sums per day, one row
+    for each day of the calendar, are added up in order.
+    """
+    invoiced = tables.invoices(spark, folder, where=~F.col("is_credit_note") & F.col("order_id").isNotNull()) \
+        .groupBy("order_id").agg(F.min("invoice_date").alias("invoiced"))
+    orders = tables.orders(spark, folder).select("order_id", "order_date").join(invoiced, "order_id", "left") \
+        .join(order_line_totals(spark, folder).select("order_id", "gross_x100"), "order_id", "left") \
+        .select(F.col("order_date").alias("opened"), F.greatest("order_date", "invoiced").alias("closed"), "invoiced",
+                F.coalesce("gross_x100", F.lit(0)).alias("gross"))
+    change = F.inline(F.array(
+        F.struct(F.col("opened").alias("day"), F.lit(1).alias("opens"), F.lit(0).alias("closes"), F.col("gross")),
+        F.struct(F.when(F.col("invoiced").isNotNull(), F.col("closed")).alias("day"), F.lit(0).alias("opens"),
+                 F.lit(1).alias("closes"), (-F.col("gross")).alias("gross"))))
+    changes = orders.select(change).filter("day is not null").groupBy("day").agg(
+        F.sum("opens").alias("n_opened"), F.sum("closes").alias("n_closed"), F.sum("gross").cast("decimal(38,5)").alias("gross"))
+    calendar = changes.agg(F.min("day").alias("a"), F.max("day").alias("b")).filter("a is not null") \
+        .select(F.explode(F.sequence("a", "b")).alias("day"))
+    until = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    out = calendar.join(changes, "day", "left").fillna(0, ["n_opened", "n_closed"]) \
+        .withColumn("n_open", F.sum(F.col("n_opened") - F.col("n_closed")).over(until)) \
+        .withColumn("open_gross", round_x100(F.coalesce(F.sum("gross").over(until), F.lit(0)))) \
+        .withColumn("is_peak", F.col("n_open") == F.max("n_open").over(Window.partitionBy()))
+    return conform(out, "day date, n_opened bigint, n_closed bigint, n_open bigint, open_gross decimal(38,2), is_peak boolean")
+
+
+def invoiced_profit_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoiced value, profit and customers by place and period, with every subtotal.
+
+    A customer has one city, so once the lines are reduced to customers and periods, counting
+    rows counts distinct customers at every level.
+    """
+    invoices = tables.invoices(spark, folder, where=~F.col("is_credit_note")) \
+        .select("invoice_id", "customer_id", month_start("invoice_date").alias("month"))
+    months = tables.invoice_lines(spark, folder).select(
+        "invoice_id", (F.col("extended_price") - F.col("tax_amount")).alias("net"), F.col("line_profit").alias("profit")) \
+        .join(invoices, "invoice_id").groupBy("customer_id", F.year("month").alias("year"), "month").agg(
+            F.sum("net").alias("net"), F.sum("profit").alias("profit"))
+    periods = months.groupingSets(
+        [["customer_id", "year", "month"], ["customer_id", "year"], ["customer_id"]], "customer_id", "year", "month") \
+        .agg(F.sum("net").alias("net"), F.sum("profit").alias("profit"))
+    place = ["country_name", "state_province_code", "delivery_city_id"]
+    out = periods.join(customer_geography(spark, folder).select("customer_id", *place), "customer_id").groupingSets(
+        [[*place[:k], "year", "month"] for k in range(4)], *place, "year", "month").agg(
+            F.sum("net").alias("net"), F.sum("profit").alias("profit"), F.count(F.lit(1)).alias("n_customers")) \
+        .withColumnRenamed("delivery_city_id", "city_id").filter("n_customers > 0")
+    return conform(out, "country_name string, state_province_code string, city_id bigint, year int, month date, "
+                        "net decimal(38,2), profit decimal(38,2), n_customers bigint")

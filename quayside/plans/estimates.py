@@ -4,19 +4,22 @@
   exact-in-practice for small groups (coupon list mode) and bounded in size for large ones;
 * order-value percentiles per month: ``percentile_approx`` (bounded-rank-error summaries);
 * top items by order lines: per-item line counts reduced map-side, then a top-k.
+* distinct customers of any range of days: one stored sketch per day, merged when asked;
 * a reproducible whole-order sample: a hash of the order id decides membership, so all
   lines of a sampled order come along without any join on the sample.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import month_start
 from quayside.functions.money import gross_x100, x100_as_double
 from quayside.plans.model import conform
+from quayside.session import new_run_dir
 from quayside.sources import tables
+from quayside.sources.store import LoadTable
 
 # log2 of the HLL sketch size: 2**14 slots, about 0.8% relative standard error.
 HLL_LG_K = 14
@@ -77,3 +80,51 @@ def order_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed:
     return conform(lines.join(o, "order_id"),
                    "order_line_id bigint, order_id bigint, customer_id bigint, order_date date, "
                    "stock_item_id bigint, quantity int, unit_price decimal(18,2)")
+
+
+DAY_SUMMARY_SCHEMA = "order_date date, customers binary"
+# log2 of the slots in a day's summary: at most about 4 KB a day, 1.6% relative standard error.
+DAY_LG_K = 12
+
+
+def summarise_days(orders: DataFrame, summaries: LoadTable) -> LoadTable:
+    """Appends a summary of each order date's customers.
+
+    Merging a sketch twice changes nothing, so orders that arrive later for a stored day only
+    add another row for that day.
+    """
+    return summaries.append(orders.groupBy("order_date").agg(F.hll_sketch_agg("customer_id", DAY_LG_K).alias("customers")))
+
+
+def customers_in_ranges(summaries: DataFrame, lengths: list[int]) -> DataFrame:
+    """(day, days, n_customers): distinct customers of the ``days`` days up to each stored day.
+
+    Two overlapping stretches whose length is a power of two cover any range, and each such
+    stretch joins two of half its length. A range of a year takes nine merges, not 365. The rows
+    in order are one per calendar day.
+    """
+    stored = summaries.groupBy(F.col("order_date").alias("day")).agg(F.hll_union_agg("customers").alias("s0"))
+    days = stored.agg(F.min("day").alias("a"), F.max("day").alias("b")).filter("a is not null") \
+        .select(F.explode(F.sequence("a", "b")).alias("day")).join(stored.withColumn("held", F.lit(True)), "day", "left")
+    order = Window.orderBy("day")
+
+    def merged(a, b):
+        return F.coalesce(F.hll_union(a, b), a, b)
+
+    top = max(lengths).bit_length() - 1
+    for k in range(top):
+        days = days.withColumn(f"s{k + 1}", merged(F.col(f"s{k}"), F.lag(f"s{k}", 1 << k).over(order)))
+    ranges = []
+    for n in lengths:
+        k = n.bit_length() - 1
+        whole = merged(F.col(f"s{k}"), F.lag(f"s{k}", n - (1 << k)).over(order)) if n > 1 << k else F.col(f"s{k}")
+        days = days.withColumn(f"r{n}", F.hll_sketch_estimate(whole))
+        ranges.append(F.struct(F.lit(n).alias("days"), F.col(f"r{n}").alias("n_customers")))
+    return conform(days.filter("held").select("day", F.inline(F.array(*ranges))), "day date, days int, n_customers bigint")
+
+
+def active_customers_any_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers of the week, 30 days and year up to each order date."""
+    summaries = LoadTable(spark, None, f"{new_run_dir(spark, 'active_customers')}/days", DAY_SUMMARY_SCHEMA)
+    summarise_days(tables.read_table(spark, folder, "customer_orders"), summaries)
+    return customers_in_ranges(summaries.read(), [7, 30, 365])

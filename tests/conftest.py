@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 TRADE_TABLES = [
     "geo_cities", "trade_suppliers", "stock_catalog", "buyer_versions", "customer_orders", "order_lines",
-    "invoices", "invoice_lines", "purchase_orders", "stock_moves", "dim_keys", "landed_files",
+    "invoices", "invoice_lines", "purchase_orders", "stock_moves", "dim_keys", "landed_files", "events",
 ]
 
 
@@ -20,6 +20,8 @@ def spark():
     session = (SparkSession.builder.master("local[*]")
                .appName("quayside-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               # Whole documents of more than 100 MB are parsed beside the caches of earlier tests.
+               .config("spark.driver.memory", "8g")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
