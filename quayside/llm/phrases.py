@@ -1,10 +1,11 @@
 """Frequent multi-word phrases and how strongly their words belong together.
 
 Every n-gram gets a Rabin-Karp fingerprint from prefix polynomials over the codes of its words.
-Fingerprints are counted in three sweeps: single words, pairs, then longer phrases. An n-gram
-can only be frequent if the shorter ones in it are, so each sweep skips those that the one
-before ruled out; it knows them from a bitmap of fixed size, in which a collision lets a rare
-n-gram through but never hides a frequent one.
+Most n-grams are rare, so three sweeps first count buckets of fingerprints, which are small to
+shuffle: single words, pairs, then longer phrases. An n-gram can only be frequent if its bucket and
+the shorter ones in it are. Each sweep knows the frequent ones of the sweep before from a bitmap of
+fixed size; a collision lets a rare n-gram through but never hides a frequent one. A fourth sweep
+counts what is left exactly.
 
 Each count comes with a pointer to one text that holds the n-gram. A last sweep follows the
 pointers of the frequent ones and cuts the phrases out of these texts, so only frequent phrases
@@ -33,7 +34,7 @@ from quayside.sources.tables import read_table
 
 BLOCK_BYTES = 1 << 22
 FILTER_BITS = 26
-CELLS_PER_PARTITION = 64
+BUCKET_BITS = 40
 _BASES = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 # A byte that no UTF-8 text holds marks where a phrase has to end.
 _STOP = b"\xff"
@@ -87,40 +88,40 @@ def frequent_prints(texts: DataFrame, min_count: int, max_words: int) -> DataFra
     ``mark`` is the smallest mark of a text that holds the n-gram.
     """
     frequent: dict[int, np.ndarray] = {}
-    levels = []
     for sizes in filter(None, ((1,), (2,), tuple(range(3, max_words + 1)))):
-        found = _fingerprint_counts(texts, sizes, frequent).groupBy("cell", "size", "print", "check").agg(
-            F.sum("n").alias("n"), F.min("mark").alias("mark")).filter(F.col("n") >= min_count).drop("cell")
-        levels.append(cut_lineage(found))
-        frequent |= _bitmaps(levels[-1], sizes, F.col("print"))
-    return reduce(DataFrame.unionByName, levels)
+        found = _bucket_counts(texts, sizes, frequent).groupBy("size", "bucket").agg(F.sum("n").alias("n"))
+        frequent |= _bitmaps(found.filter(F.col("n") >= min_count), sizes, F.col("bucket"))
+    return cut_lineage(_fingerprint_counts(texts, frequent).groupBy("size", "print", "check").agg(
+        F.sum("n").alias("n"), F.min("mark").alias("mark")).filter(F.col("n") >= min_count))
 
 
-def _fingerprint_counts(texts: DataFrame, sizes: tuple[int, ...], frequent: dict[int, np.ndarray]) -> DataFrame:
-    """How often each n-gram that may be frequent occurs in each block.
-
-    N-grams are far more than words, so they are shuffled as arrays, by ranges of fingerprints
-    (``cell``): that takes about half the bytes of single rows.
-    """
-    cells = CELLS_PER_PARTITION * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+def _bucket_counts(texts: DataFrame, sizes: tuple[int, ...], frequent: dict[int, np.ndarray]) -> DataFrame:
+    """(size, bucket, n): how often n-grams that may be frequent occur in each block, by their first ``BUCKET_BITS`` bits."""
+    rest = np.uint64(64 - BUCKET_BITS)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches, max(sizes)):
             for size in sizes:
-                first, n = block.distinct(np.flatnonzero(_possible(block, size, frequent)), size)
-                prints, check = block.keys(first, size)
-                cell = ((prints.view(np.uint64) >> np.uint64(32)) % np.uint64(cells)).astype(np.int32)
-                order = np.argsort(cell, kind="stable")
-                begin = np.flatnonzero(np.diff(cell[order], prepend=-1))
-                ends = pa.array(np.append(begin, len(order)), pa.int32())
-                values = prints, check, n.astype(np.int32), block.marks[first]
+                bucket, n = np.unique(block.prints(size)[_possible(block, size, frequent)] >> rest, return_counts=True)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.full(len(n), size, np.int32)), pa.array((bucket << rest).view(np.int64)),
+                    pa.array(n.astype(np.int32))], ["size", "bucket", "n"])
+
+    return map_batches(texts, rows, "size int, bucket long, n int")
+
+
+def _fingerprint_counts(texts: DataFrame, frequent: dict[int, np.ndarray]) -> DataFrame:
+    """(size, print, check, n, mark): how often each n-gram of a frequent bucket occurs in each block."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches, max(frequent)):
+            for size in frequent:
+                there = _possible(block, size, frequent) & _held(frequent[size], block.prints(size))
+                first, n = block.distinct(np.flatnonzero(there), size)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(cell[order][begin]), pa.array(np.full(len(begin), size, np.int32)),
-                    *(pa.ListArray.from_arrays(ends, pa.array(v[order])) for v in values)],
-                    ["cell", "size", "print", "check", "n", "mark"])
+                    pa.array(np.full(len(n), size, np.int32)), *map(pa.array, block.keys(first, size)),
+                    pa.array(n.astype(np.int32)), pa.array(block.marks[first])], ["size", "print", "check", "n", "mark"])
 
-    packed = map_batches(texts, rows, "cell int, size int, print array<long>, check array<int>, n array<int>, mark array<short>")
-    return packed.repartition("cell").select("cell", "size", F.inline(F.arrays_zip("print", "check", "n", "mark")))
+    return map_batches(texts, rows, "size int, print long, check int, n int, mark short")
 
 
 def _phrases(texts: DataFrame, counts: DataFrame, max_words: int) -> DataFrame:
