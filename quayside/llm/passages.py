@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.links import components, link_buckets
-from quayside.llm.words import groups, mix, word_codes
+from quayside.llm.words import groups, mix, run_codes, word_codes
 from quayside.llm.workers import map_batches, utf8
 from quayside.session import cut_lineage, new_run_dir
 from quayside.sources.tables import read_table
@@ -61,8 +61,7 @@ def passage_windows(codes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, n
     least = _running(np.minimum, np.append(pair, np.full(AROUND - 1, _LAST)))
     chosen = _running(np.maximum, np.append(np.zeros(AROUND - 1, np.uint64), np.where(inside, least, np.uint64(0))))
     start = np.flatnonzero(inside & (pair == chosen))
-    weights = np.cumprod(np.full(WINDOW, _NEXT))
-    digest = mix((np.lib.stride_tricks.sliding_window_view(codes, WINDOW)[start] * weights).sum(1, dtype=np.uint64))
+    digest = run_codes(codes, start, start + WINDOW)
     # Inside a stretch of one repeated word all windows are equal: one in AROUND will do.
     new = np.ones(len(start), bool)
     new[1:] = (digest[1:] != digest[:-1]) | (start[1:] // AROUND != start[:-1] // AROUND)
@@ -71,11 +70,11 @@ def passage_windows(codes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, n
 
 def _running(choose: np.ufunc, values: np.ndarray) -> np.ndarray:
     """The smallest or largest of every ``AROUND`` neighbours."""
-    n = len(values) - AROUND + 1
-    out = values[:n].copy()
-    for k in range(1, AROUND):
-        choose(out, values[k:n + k], out=out)
-    return out
+    width = 1
+    while 2 * width <= AROUND:
+        values, width = choose(values[:-width], values[width:]), 2 * width
+    rest = AROUND - width
+    return choose(values[:len(values) - rest], values[rest:])
 
 
 def paragraph_bands(shingles: np.ndarray) -> list[int]:
@@ -164,8 +163,10 @@ def similar_pairs(cell: np.ndarray, shingles: pa.Array) -> tuple[np.ndarray, np.
 def longer_units(anchored: DataFrame) -> DataFrame:
     """(doc_id, text_id, first, last, node, bridge) of every anchor with 1 to ``AROUND - 1`` words before or after it.
 
-    ``anchored`` has (doc_id, text_id, text, anchors); an anchor is (first, last, root, leading), and
+    ``anchored`` has (doc_id, text_id, text, anchors); an anchor is (first, last, root, leading, own), and
     ``leading`` ones grow towards the text's begin. Equal words beside anchors of one root give equal nodes.
+    Anchors that aren't ``own``, an end of a passage of their document, only tell who has a node: their rows
+    have no text_id, first and last.
     A bridge reaches from one anchor to a near leading one; bridges between the same two roots have a
     common node if they are equally long, give or take ``SHIFT`` words.
     """
@@ -175,32 +176,33 @@ def longer_units(anchored: DataFrame) -> DataFrame:
                 codes, first, last, owner = word_codes(texts)
                 anchors = batch.column(3).slice(begin, len(texts))
                 text = np.repeat(np.arange(len(texts)), pc.list_value_length(anchors).to_numpy(zero_copy_only=False))
-                a, b, root, leading = (c.to_numpy(zero_copy_only=False) for c in anchors.flatten().flatten())
+                a, b, root, leading, own = (c.to_numpy(zero_copy_only=False) for c in anchors.flatten().flatten())
                 base = np.cumsum([0, *(len(t) + 1 for t in texts)])
                 place = first + base[owner]
                 word = np.where(leading, np.searchsorted(place, a + base[text]) - 1, np.searchsorted(place, b + base[text]))
-                yield _bridges(batch, begin, text, a, b, root, leading, word)
+                yield _bridges(batch, begin, text, a, b, root, leading, own, word)
                 code, inside = mix(root.view(np.uint64) + leading), np.ones(len(text), bool)
                 for _ in range(AROUND - 1):
                     at = np.clip(word, 0, len(codes) - 1)
                     inside &= (at == word) & (owner[at] == text)
                     code = code * _NEXT + codes[at]
                     yield _longer(batch, begin + text[inside], np.where(leading, first[at], a)[inside],
-                                  np.where(leading, b, last[at])[inside], mix(code)[inside], False)
+                                  np.where(leading, b, last[at])[inside], mix(code)[inside], own[inside], False)
                     word = word + np.where(leading, -1, 1)
 
     return map_batches(anchored.select("doc_id", "text_id", "text", "anchors"), rows,
                        "doc_id long, text_id long, first int, last int, node long, bridge boolean")
 
 
-def _longer(batch, text, first, last, node, bridge) -> pa.RecordBatch:
+def _longer(batch, text, first, last, node, own, bridge) -> pa.RecordBatch:
+    text_id = batch.column(1).take(pa.array(text, pa.int64(), mask=~own))
     return pa.RecordBatch.from_arrays(
-        [*(batch.column(k).take(pa.array(text, pa.int64())) for k in (0, 1)), pa.array(first, pa.int32()),
-         pa.array(last, pa.int32()), pa.array(node.view(np.int64)), pa.array(np.full(len(text), bridge))],
+        [batch.column(0).take(pa.array(text, pa.int64())), text_id, pa.array(first, pa.int32(), mask=~own),
+         pa.array(last, pa.int32(), mask=~own), pa.array(node.view(np.int64)), pa.array(np.full(len(text), bridge))],
         ["doc_id", "text_id", "first", "last", "node", "bridge"])
 
 
-def _bridges(batch, begin, text, a, b, root, leading, word) -> pa.RecordBatch:
+def _bridges(batch, begin, text, a, b, root, leading, own, word) -> pa.RecordBatch:
     left, right = np.flatnonzero(~leading), np.flatnonzero(leading)
     right = right[np.argsort(word[right], kind="stable")]
     # ``word`` is the first one after the left anchor and the last one before the right anchor.
@@ -212,7 +214,8 @@ def _bridges(batch, begin, text, a, b, root, leading, word) -> pa.RecordBatch:
     length = (word[j] - word[i]) // SHIFT
     codes = root.view(np.uint64)
     node = [mix(mix(codes[i] * _NEXT + codes[j]) + (length + k).astype(np.uint64)) for k in (0, 1)]
-    return _longer(batch, begin + np.tile(text[i], 2), np.tile(a[i], 2), np.tile(b[j], 2), np.concatenate(node), True)
+    return _longer(batch, begin + np.tile(text[i], 2), np.tile(a[i], 2), np.tile(b[j], 2), np.concatenate(node),
+                   np.tile(own[i] | own[j], 2), True)
 
 
 def _holders(units: DataFrame) -> DataFrame:
@@ -261,14 +264,19 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     common = stored(units.select("doc_id", "text_id", "first", "last", "node").join(repeated, "node").drop("node"), "common")
     runs = cut_lineage(_joined(common.filter("doc_id != kept_doc_id").withColumn("bridge", F.lit(False)), F.min_by("root", "first").alias("head"),
                                F.max_by("root", "last").alias("tail"))).withColumn("bridge", F.lit(False))
-    outer = runs.select(F.explode(F.array(F.struct(F.col("head").alias("root"), F.lit(True).alias("leading")),
-                                          F.struct(F.col("tail").alias("root"), F.lit(False).alias("leading")))).alias("end")) \
-        .select("end.*").distinct()
-    anchors = stored(common.join(outer, "root").groupBy("doc_id", "text_id").agg(
-        F.collect_set(F.struct("first", "last", "root", "leading")).alias("anchors")), "anchors")
+    ends = runs.select("doc_id", "text_id", F.inline(F.array(
+        F.struct(F.lit(True).alias("leading"), F.col("first").alias("place"), F.col("head").alias("root")),
+        F.struct(F.lit(False).alias("leading"), F.col("last").alias("place"), F.col("tail").alias("root")))))
+    own = ends.drop("root").withColumn("own", F.lit(True))
+    found = common.join(ends.select("root", "leading").distinct(), "root") \
+        .withColumn("place", F.when(F.col("leading"), F.col("first")).otherwise(F.col("last"))) \
+        .join(own, ["doc_id", "text_id", "leading", "place"], "left")
+    anchors = stored(found.groupBy("doc_id", "text_id").agg(F.collect_set(F.struct(
+        "first", "last", "root", "leading", F.col("own").isNotNull().alias("own"))).alias("anchors")), "anchors")
     longer = stored(longer_units(_identified(docs).join(anchors, ["doc_id", "text_id"])), "longer")
-    reached = longer.join(_holders(longer).filter("low != high"), "node").filter("doc_id != low") \
-        .select("doc_id", "text_id", "first", "last", F.col("low").alias("kept_doc_id"), "bridge")
+    lowest = longer.groupBy("node").agg(F.min("doc_id").alias("kept_doc_id"))
+    reached = longer.filter("text_id is not null").join(lowest, "node").filter("doc_id != kept_doc_id") \
+        .select("doc_id", "text_id", "first", "last", "kept_doc_id", "bridge")
     return _joined(runs.drop("head", "tail").unionByName(reached))
 
 
@@ -283,9 +291,8 @@ def without_passages(docs: DataFrame, spans: DataFrame) -> DataFrame:
     text = F.when(F.col("c.cuts").isNull(), F.col("d.text")).otherwise(F.concat(F.array_join(kept, ""), tail))
     joined = docs.alias("d").join(cuts.alias("c"), (F.col("d.doc_id") == F.col("c.doc_id"))
                                   & (F.xxhash64(F.col("d.text").cast("string")) == F.col("c.text_id")), "left")
-    return joined.select(*(text.alias("text") if c == "text" else F.col(f"d.`{c}`") for c in docs.columns),
-                         F.col("c.cuts").isNotNull().alias("_cut")) \
-        .filter("not _cut or text rlike '[^ \\\\t-\\\\r]'").drop("_cut")
+    return joined.filter(F.col("c.cuts").isNull() | text.rlike(r"[^ \t-\r]")) \
+        .select(*(text.alias("text") if c == "text" else F.col(f"d.`{c}`") for c in docs.columns))
 
 
 def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

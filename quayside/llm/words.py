@@ -26,6 +26,13 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(np.full(n, p, np.uint64)) for p in (_MULTIPLIER, inverse))
 
 
+def run_codes(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A code of each run ``values[first:last]``; equal runs have equal codes wherever they stand."""
+    power, inverse = _powers(1 << max(len(values), GROUP_BYTES).bit_length())
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * power[:len(values)])))
+    return mix((sums[last] - sums[first]) * inverse[first])
+
+
 def word_codes(texts: list[bytes], punctuation: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(codes, first, last, owner) of all words: bytes [first, last) of text number ``owner``.
 
@@ -35,10 +42,12 @@ def word_codes(texts: list[bytes], punctuation: bool = True) -> tuple[np.ndarray
     letters = np.frombuffer(data, np.uint8)
     edge = np.flatnonzero(np.diff(letters != 32))
     first, last = edge[::2] + 1, edge[1::2] + 1
-    size = 1 << max(len(data) - 1, GROUP_BYTES).bit_length()
-    power, inverse = _powers(size)
-    sums = np.cumsum((letters.astype(np.uint64) + np.uint64(1)) * power[:len(letters)])
-    codes = mix((sums[last - 1] - sums[first - 1]) * inverse[first])
+    codes, begin = np.empty(len(first), np.uint64), 0
+    while begin < len(first):  # in parts, so that a very long text needs little memory beside its words
+        end = max(begin + 1, int(np.searchsorted(last, first[begin] + GROUP_BYTES, "right")))
+        a, b = first[begin], last[end - 1]
+        codes[begin:end] = run_codes(letters[a:b].astype(np.uint64) + np.uint64(1), first[begin:end] - a, last[begin:end] - a)
+        begin = end
     starts = np.cumsum([1, *(len(t) + 1 for t in texts)])
     owner = np.searchsorted(starts, first, "right") - 1
     return codes, first - starts[owner], last - starts[owner], owner
