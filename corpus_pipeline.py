@@ -26,13 +26,19 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
     An id on several rows keeps one row for each different text.
     """
-    row, marked = ["doc_id", "_text_id"], docs.withColumn("_text_id", F.xxhash64("text"))
-    groups = cut_lineage(near_duplicates.near_duplicates(marked, carried=("_text_id",)).filter("doc_id is not null"))
+    row = ["doc_id", "text_id"]
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
+    groups = cut_lineage(near_duplicates.near_duplicates(texts, carried=("text_id",)).filter("doc_id is not null"))
     others = groups.filter("doc_id != component_id").select(*row)
     repeated = groups.groupBy(*row).count().filter("count > 1").select(*row)
-    kept = marked.join(others, row, "left_anti")
-    return kept.join(repeated, row, "left_anti").unionByName(
-        kept.join(repeated, row, "left_semi").dropDuplicates(["doc_id", "text"])).select(*docs.columns)
+
+    def among(rows: DataFrame, how: str) -> DataFrame:
+        same = (F.col("d.doc_id") == F.col("r.doc_id")) & (F.xxhash64("d.text") == F.col("r.text_id"))
+        return kept.alias("d").join(rows.alias("r"), same, how)
+
+    kept = docs
+    kept = among(others, "left_anti")
+    return among(repeated, "left_anti").unionByName(among(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,8 +52,8 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, folder: str)
     # Texts are searched under their digest, so documents without an id, or with a shared one, are told apart.
     texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
     found = decontamination.find_benchmark_passages(texts, read_table(spark, folder, "benchmark"))
-    hit = found.select(F.col("doc_id").alias("_text_id")).distinct()
-    return docs.join(hit, F.xxhash64("text") == F.col("_text_id"), "left_anti").select(*docs.columns)
+    hit = found.select("doc_id").distinct()
+    return docs.alias("d").join(hit.alias("hit"), F.xxhash64("d.text") == F.col("hit.doc_id"), "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
