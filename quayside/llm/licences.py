@@ -104,17 +104,24 @@ def known_licences(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(texts + notices, "licence string, text string")
 
 
+def known_digests(known: DataFrame) -> DataFrame:
+    """(digest, licence) of the known texts."""
+    return digests(known, ["licence"]).filter("line = 0").select("digest", "licence").distinct()
+
+
 def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     """(doc_id, line, licence): each entire document (line 0) or line that is a known text.
 
-    Repeated documents are reported each. ``known`` is one row per known text; Spark
-    broadcasts it if it is small.
+    Repeated documents are reported each. ``known`` is one row per known text, from ``known_digests``. Mark it
+    with ``broadcast`` only if its size is bounded.
     """
-    table = digests(known, ["licence"]).filter("line = 0").select("digest", "licence").distinct()
-    return digests(docs.select(F.col("doc_id").cast("long"), "text"), ["doc_id"]).join(table, "digest") \
+    return digests(docs.select(F.col("doc_id").cast("long"), "text"), ["doc_id"]).join(known, "digest") \
         .select("doc_id", "line", "licence")
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
-    """Every licence text or notice in the documents."""
-    return find_licences(read_table(spark, folder, "documents"), known_licences(spark))
+    """Every licence text or notice in the documents.
+
+    The built-in texts are about a thousand, whatever the documents' number, so their digests go to every task.
+    """
+    return find_licences(read_table(spark, folder, "documents"), F.broadcast(known_digests(known_licences(spark))))

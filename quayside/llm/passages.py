@@ -19,6 +19,7 @@ document with the smallest id keeps its text, and the others' spans are reported
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -77,18 +78,13 @@ def _running(choose: np.ufunc, values: np.ndarray) -> np.ndarray:
     return choose(values[:len(values) - rest], values[rest:])
 
 
-def paragraph_bands(shingles: np.ndarray) -> list[int]:
-    """The paragraph's MinHash signature, folded into one code per band."""
-    seeds = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64) * _NEXT)
-    least = mix(shingles[:, None] ^ seeds).min(0).reshape(BANDS, BAND_ROWS)
-    return [int(b) for b in _fold(least).view(np.int64)]
-
-
-def _fold(least: np.ndarray) -> np.ndarray:
-    out = np.arange(1, len(least) + 1, dtype=np.uint64)
-    for k in range(least.shape[1]):
-        out = mix(out * _NEXT + least[:, k])
-    return out
+def paragraph_bands(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """(paragraphs x BANDS) MinHash signatures, folded into one code per band; each paragraph's shingles begin at ``starts``."""
+    seeds = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64) * _NEXT).reshape(BANDS, BAND_ROWS)
+    bands = np.repeat(np.arange(1, BANDS + 1, dtype=np.uint64)[None], len(starts), 0)
+    for band, row in np.ndindex(seeds.shape):
+        bands[:, band] = mix(bands[:, band] * _NEXT + np.minimum.reduceat(mix(shingles ^ seeds[band, row]), starts))
+    return bands
 
 
 def text_units(docs: DataFrame) -> DataFrame:
@@ -131,16 +127,22 @@ def _paragraphs(batch, begin, texts, codes, first, last, owner) -> pa.RecordBatc
     lines = np.concatenate([e + b for e, b in zip(ends, base)])
     line = np.searchsorted(lines, first + base[owner])
     cut = np.flatnonzero(np.diff(line, prepend=-1, append=-1)) if len(line) else np.zeros(1, int)
-    found = []
-    for a, b in zip(cut[:-1], cut[1:]):
-        if b - a >= PARAGRAPH_WORDS:
-            shingles = np.unique(_chained(codes[a:b], SHINGLE))
-            node = int(_chained(codes[a:b], b - a)[0])
-            found.append((begin + owner[a], first[a], last[b - 1], node, paragraph_bands(shingles),
-                          (shingles >> np.uint64(32)).astype("<u4").tobytes()))
-    text, a, b, node, bands, shingles = zip(*found) if found else ([],) * 6
-    return _units(batch, text, a, b, np.array(node, np.uint64), pa.array(bands, pa.list_(pa.int64())),
-                  pa.array(shingles, pa.binary()))
+    a, b = cut[:-1], cut[1:]
+    a, b = a[b - a >= PARAGRAPH_WORDS], b[b - a >= PARAGRAPH_WORDS]
+    if not len(a):
+        none = np.zeros(0, np.int64)
+        return _units(batch, none, none, none, none, pa.nulls(0, pa.list_(pa.int64())), pa.nulls(0, pa.binary()))
+    count = b - a - SHINGLE + 1
+    starts = np.cumsum(count) - count
+    shingles = _chained(codes, SHINGLE)[np.arange(count.sum()) + np.repeat(a - starts, count)]
+    bands = pa.array(paragraph_bands(shingles, starts).view(np.int64).ravel())
+    # Each paragraph's set of shingles, by 32 bits of each: sorted behind the paragraph's number.
+    own = np.sort(np.repeat(np.arange(len(a), dtype=np.uint64) << np.uint64(32), count) | shingles >> np.uint64(32))
+    own = own[np.diff(own, prepend=own[0] + np.uint64(1)) != 0]
+    ends = np.searchsorted(own, np.arange(len(a) + 1, dtype=np.uint64) << np.uint64(32)).astype(np.int32) * 4
+    sets = pa.Array.from_buffers(pa.binary(), len(a), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(own.astype("<u4").tobytes())])
+    return _units(batch, begin + owner[a], first[a], last[b - 1], run_codes(codes, a, b),
+                  pa.ListArray.from_arrays(pa.array(np.arange(len(a) + 1, dtype=np.int32) * BANDS), bands), sets)
 
 
 def similar_pairs(cell: np.ndarray, shingles: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -236,6 +238,18 @@ def _joined(spans: DataFrame, *more: Column) -> DataFrame:
             .drop("passage"))
 
 
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Removes each step's shuffle files as soon as the step has ended: its result is a stored table then."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """(doc_id, text_id, first, last, kept_doc_id): bytes [first, last) of a document repeat text of another one.
 
@@ -244,6 +258,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     sides too, as far apart. Repeats inside one document, texts without words and rows without a doc_id are
     left alone.
     """
+    with _shuffles_removed(docs.sparkSession):
+        return _found(docs)
+
+
+def _found(docs: DataFrame) -> DataFrame:
     spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "passages")
 
     def stored(df: DataFrame, name: str) -> DataFrame:

@@ -7,7 +7,8 @@ trained on the id arrays of a bounded sample. The store is a folder of two Parqu
 * ``dictionary``: one row, its bytes and their SHA-256 digest;
 * ``blocks``: rows of about 1 MB: the compressed documents behind each other (``frames``), the
   index (``doc_id``, ``n_tokens``, ``ends`` of each frame), ``shard`` and ``block`` numbers in
-  order, the shard's ids before the block (``start``), and the dictionary's digest.
+  order, the smallest and largest doc_id, the shard's ids before the block (``start``), and the
+  dictionary's digest.
 
 One document costs one index lookup and one small frame. Spark's writer commits whole tasks, so
 a lost executor leaves no half-written block.
@@ -18,6 +19,9 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +37,8 @@ from quayside.sources.tables import read_table
 
 BLOCK_BYTES = 1 << 20
 DICTIONARY_BYTES = 1 << 16
-BLOCKS = ("shard int, block int, start long, tokens long, doc_id array<long>, n_tokens array<long>, ends array<long>, "
-          "frames binary, dictionary string")
+BLOCKS = ("shard int, block int, start long, tokens long, first_id long, last_id long, doc_id array<long>, "
+          "n_tokens array<long>, ends array<long>, frames binary, dictionary string")
 
 
 def write_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0, sample_rows: int = 1000,
@@ -78,10 +82,11 @@ def write_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0
 
 
 def _block(shard, block, start, ids, counts, frames, digest) -> pa.RecordBatch:
-    values = [shard, block, start, sum(counts), ids, counts, np.cumsum([len(f) for f in frames]).tolist(),
-              b"".join(frames), digest]
+    known = [k for k in ids if k is not None]
+    values = [shard, block, start, sum(counts), min(known, default=None), max(known, default=None), ids, counts,
+              np.cumsum([len(f) for f in frames]).tolist(), b"".join(frames), digest]
     longs = pa.list_(pa.int64())
-    kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), longs, longs, longs, pa.binary(), pa.string()]
+    kinds = [pa.int32(), pa.int32(), *[pa.int64()] * 4, longs, longs, longs, pa.binary(), pa.string()]
     return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)],
                                       [field.split()[0] for field in BLOCKS.split(", ")])
 
@@ -102,35 +107,53 @@ def compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=shared)
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
+def read_store(spark: SparkSession, path: str, checksums: bool = False) -> DataFrame:
     """(doc_id, start, n_tokens, ids binary) of every stored document; ``start`` counts all ids before it.
 
+    With ``checksums`` the last column is ``ids_crc32`` (long) instead, so the ids stay where they are unpacked.
     The ids before each shard come from one row per shard, so that table is small enough to broadcast.
     """
-    digest, content = spark.read.parquet(f"{path}/dictionary").first()
-    dictionary = bytes(content)
     blocks = spark.read.parquet(f"{path}/blocks")
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = blocks.groupBy("shard").agg(F.sum("tokens").alias("n")) \
         .select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    placed = blocks.join(F.broadcast(shards), "shard").select(
-        (F.col("start") + F.col("before")).alias("start"), "doc_id", "n_tokens", "ends", "frames", "dictionary")
+    placed = blocks.join(F.broadcast(shards), "shard").withColumn("start", F.col("start") + F.col("before"))
+    return _documents(placed, path, checksums, None)
+
+
+def read_documents(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
+    """(doc_id, n_tokens, ids binary) of the given documents.
+
+    Blocks whose range of ids holds none of them are passed over by Parquet's statistics, and only the
+    wanted documents are unpacked.
+    """
+    near = reduce(or_, [F.lit(k).between(F.col("first_id"), F.col("last_id")) for k in doc_ids], F.lit(False))
+    return _documents(spark.read.parquet(f"{path}/blocks").filter(near), path, False, frozenset(doc_ids)).drop("start")
+
+
+def _documents(blocks: DataFrame, path: str, checksums: bool, wanted: frozenset[int] | None) -> DataFrame:
+    digest, content = blocks.sparkSession.read.parquet(f"{path}/dictionary").first()
+    dictionary = bytes(content)
+    name, kind = ("ids_crc32", pa.int64()) if checksums else ("ids", pa.binary())
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
-        unpress = zstandard.ZstdDecompressor(dict_data=shared)
+        unpress = zstandard.ZstdDecompressor(dict_data=shared).decompress
         for batch in batches:
             for k in range(batch.num_rows):
                 start, ids, counts, ends, frames, used = (c[k].as_py() for c in batch.columns)
                 if used != digest:
                     raise ValueError("a block was written with another dictionary")
-                data = [unpress.decompress(frames[a:b]) for a, b in zip([0, *ends], ends)]
+                there = [i for i, doc_id in enumerate(ids) if wanted is None or doc_id in wanted]
+                data = (unpress(frames[ends[i - 1] if i else 0:ends[i]]) for i in there)
                 starts = start + np.cumsum([0, *counts[:-1]])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(starts, pa.int64()), pa.array(counts, pa.int64()),
-                     pa.array(data, pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
+                    [pa.array([ids[i] for i in there], pa.int64()), pa.array(starts[there], pa.int64()),
+                     pa.array([counts[i] for i in there], pa.int64()),
+                     pa.array(map(crc32, data) if checksums else data, kind)], ["doc_id", "start", "n_tokens", name])
 
-    return map_batches(placed, documents, "doc_id long, start long, n_tokens long, ids binary")
+    return map_batches(blocks.select("start", "doc_id", "n_tokens", "ends", "frames", "dictionary"), documents,
+                       f"doc_id long, start long, n_tokens long, {name} {'long' if checksums else 'binary'}")
 
 
 def stored_document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -138,4 +161,4 @@ def stored_document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str
     path = new_run_dir(spark, "token-store")
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     write_store(read_table(spark, folder, "documents"), path, tokenizer_file)
-    return read_store(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return read_store(spark, path, checksums=True)

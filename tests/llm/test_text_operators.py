@@ -198,6 +198,12 @@ def test_token_store_round_trip(spark, odd_docs, no_docs, scratch_dir):
     assert [r.start for r in rows] == [sum(q.n_tokens for q in rows[:k]) for k in range(len(rows))]
     ids = [-1 if r.doc_id is None else r.doc_id for r in rows]
     assert ids == sorted(ids)
+    sums = token_store.read_store(spark, f"{scratch_dir}/store", checksums=True).collect()
+    assert Counter((r.start, r.ids_crc32) for r in sums) == Counter((r.start, zlib.crc32(r.ids)) for r in rows)
+    wanted = [k for k in ids if k >= 0][::7]
+    single = token_store.read_documents(spark, f"{scratch_dir}/store", [*wanted, -5]).collect()
+    assert Counter((r.doc_id, bytes(r.ids)) for r in single) == Counter((r.doc_id, bytes(r.ids)) for r in rows if r.doc_id in wanted)
+    assert token_store.read_documents(spark, f"{scratch_dir}/store", []).count() == 0
     token_store.write_store(no_docs, f"{scratch_dir}/none", file)
     assert token_store.read_store(spark, f"{scratch_dir}/none").count() == 0
 
@@ -254,7 +260,7 @@ def test_licence_texts_and_notices(spark, odd_docs):
     changed = mit.upper().replace("<YEAR> <COPYRIGHT HOLDERS>", "2020 SOMEBODY").replace(",", " ;").replace("SUBLICENSE", "SUB-LICENCE")
     docs = spark.createDataFrame([(1, changed), (2, mit[:-200]), (3, "Text.\nReleased under the MIT Licence!\nMore.")],
                                  "doc_id long, text string")
-    found = licences.find_licences(docs.unionByName(odd_docs.select("doc_id", "text")), licences.known_licences(spark))
+    found = licences.find_licences(docs.unionByName(odd_docs.select("doc_id", "text")), licences.known_digests(licences.known_licences(spark)))
     assert {tuple(r) for r in found.collect()} >= {(1, 0, "MIT"), (3, 2, "MIT")}
     assert {r.doc_id for r in found.collect()} == {1, 3}
 
@@ -266,7 +272,7 @@ def test_full_licence_texts_with_usual_titles(spark):
     rows = [(name, text) for name, text in texts.items()] + [(name, text.split("\n\n", 1)[1]) for name, text in texts.items()]
     rows.append(("MIT", "The MIT License (MIT)\n\n" + texts["MIT"].split("\n\n", 1)[1]))
     docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(rows)], "doc_id long, text string")
-    found = licences.find_licences(docs, licences.known_licences(spark)).filter("line = 0").collect()
+    found = licences.find_licences(docs, licences.known_digests(licences.known_licences(spark))).filter("line = 0").collect()
     assert {(r.doc_id, r.licence) for r in found} == {(k, name) for k, (name, _) in enumerate(rows)}
 
 
@@ -277,7 +283,7 @@ def test_licence_texts_are_found_however_they_wrap(spark):
         lines = (folder / f"{name}.txt").read_text().replace("<year>", "2020").split("\n")
         rows += [(name, "\n".join(textwrap.fill(line, width) for line in lines)) for width in range(50, 100)]
     docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(rows)], "doc_id long, text string")
-    found = licences.find_licences(docs, licences.known_licences(spark)).filter("line = 0").collect()
+    found = licences.find_licences(docs, licences.known_digests(licences.known_licences(spark))).filter("line = 0").collect()
     assert {(r.doc_id, r.licence) for r in found} == {(k, name) for k, (name, _) in enumerate(rows)}
 
 
