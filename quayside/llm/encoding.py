@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from struct import pack
 
-import numpy as np
 from tokenizers import Tokenizer
 
 CACHED_CHUNKS = 1_000_000
@@ -44,7 +44,8 @@ class _Chunks(dict):
         return ids
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return pack(f"<{len(ids)}I", *ids)
 
 
 class TextEncoder:
