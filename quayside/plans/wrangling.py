@@ -59,13 +59,13 @@ def clean_contacts(lines: DataFrame) -> DataFrame:
     })
 
 
-def _contact_files(spark: SparkSession, folder: str) -> DataFrame:
+def contact_files(spark: SparkSession, folder: str) -> DataFrame:
     return tables.landed_files(spark, folder).filter(F.col("feed") == "contact_tsv")
 
 
 def contacts_clean_merge(spark: SparkSession, folder: str) -> DataFrame:
     """All landed contact files cleaned and appended into one CSV output, duplicates kept."""
-    cleaned = clean_contacts(contact_lines(_contact_files(spark, folder))).select(*CONTACT_COLUMNS)
+    cleaned = clean_contacts(contact_lines(contact_files(spark, folder))).select(*CONTACT_COLUMNS)
     out = f"{new_run_dir(spark, 'contacts_clean_merge')}/contacts.csv"
     write_csv(cleaned, out)
     written = spark.read.schema(CONTACT_SCHEMA).option("header", True).option("multiLine", True) \
@@ -79,7 +79,7 @@ def contacts_positional_phone_copy(spark: SparkSession, folder: str) -> DataFram
     Files are ordered by landing time and id. Row i of every later file gets the phone
     of row i of the first file (NULL past its end); the first file keeps its own.
     """
-    files = _contact_files(spark, folder)
+    files = contact_files(spark, folder)
     first = files.agg(F.min(F.struct("landed_at", "file_id")).alias("f")).first().f
     cleaned = clean_contacts(contact_lines(files)).withColumn("row_pos", F.col("line_no"))
     if first is None:
