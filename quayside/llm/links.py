@@ -1,4 +1,4 @@
-"""Linking similar items that share a bucket, and the connected components of such links.
+"""Linking similar items that share a bucket.
 
 Candidate buckets (masked fingerprints, MinHash bands) may be hot: a third of all rows can
 share one. ``link_buckets`` therefore splits a bucket of more than ``CELL_ROWS`` items into
@@ -91,35 +91,3 @@ def spanning_links(n: int, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np
         root = new
     member = np.flatnonzero(root != np.arange(n))
     return member, root[member]
-
-
-def components(links: DataFrame) -> DataFrame:
-    """(a long, b long) -> (node, root): each linked node with its component's smallest node.
-
-    Alternates two steps until nothing changes: every node hands its larger neighbours, then
-    its smaller ones, to the smallest node it knows. The number of rounds grows with the
-    logarithm of the longest path. Each round is checkpointed; hubs are reduced map-side.
-    """
-    edges = cut_lineage(links.filter("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-                        .distinct())
-    state = _state(edges)
-    while state[0]:
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        edges = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")) \
-            .unionByName(least.filter("m < u").select("u", F.col("m").alias("v"))).distinct()
-        least = edges.groupBy("u").agg(F.min("v").alias("m"))
-        edges = edges.join(least, "u").filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")) \
-            .unionByName(least.select("u", F.col("m").alias("v"))).distinct()
-        edges = cut_lineage(edges)
-        state, before = _state(edges), state
-        if state == before:
-            break
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("root")) \
-        .unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())
-
-
-def _state(edges: DataFrame) -> tuple:
-    """Equal for equal sets of edges (up to collisions of two independent 64-bit sums)."""
-    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")),
-                           F.bit_xor(F.xxhash64("v", "u", F.lit(1)))).first())

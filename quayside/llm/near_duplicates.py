@@ -20,8 +20,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.links import components, link_buckets
+from quayside.llm.links import link_buckets
 from quayside.llm.workers import map_batches, utf8
+from quayside.operators.components import components
 from quayside.session import cut_lineage
 from quayside.sources.tables import read_table
 

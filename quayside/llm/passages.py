@@ -27,9 +27,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.links import components, link_buckets
+from quayside.llm.links import link_buckets
 from quayside.llm.words import groups, mix, run_codes, word_codes
 from quayside.llm.workers import map_batches, utf8
+from quayside.operators.components import components
 from quayside.session import cut_lineage, new_run_dir
 from quayside.sources.tables import read_table
 

@@ -86,13 +86,14 @@ def test_near_duplicates_reach_the_smallest_id(spark, odd_docs, no_docs):
 
 def test_large_buckets_are_split_and_still_linked(spark, monkeypatch):
     from quayside.llm import links
+    from quayside.operators.components import components
 
     monkeypatch.setattr(links, "CELL_ROWS", 8)
     items = spark.range(100).selectExpr("1L as bucket", "id as node")
     chain = lambda cell, node: tuple(np.array(p, np.int64).reshape(-1, 2).T for p in [[
         (i, j) for i, j in combinations(range(len(node)), 2)
         if cell[i] == cell[j] and abs(node[i].as_py() - node[j].as_py()) == 1]])[0]
-    roots = {r.node: r.root for r in links.components(links.link_buckets(items, chain)).collect()}
+    roots = {r.node: r.root for r in components(links.link_buckets(items, chain)).collect()}
     assert roots == dict.fromkeys(range(100), 0)
 
 
