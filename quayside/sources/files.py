@@ -17,9 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
-
-CONTACT_FIELDS = ["FirstName", "LastName", "Email", "Phone", "Address"]
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 
 def _file_keys() -> list:
@@ -50,20 +48,15 @@ def number_rows_in_files(df: DataFrame, file_col: str = "file_id", name: str = "
 
 
 def read_contact_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Data rows of tab-separated contact files, fields as read (padding kept).
+    """Data lines of tab-separated contact files, fields as read (padding kept).
 
-    Every field is read as text with white space kept (cleaning strips it later); lines
-    that are empty or only white space are skipped. ``line_no`` is the row's position
-    among its file's data rows.
+    As for landed files, the first line is the header, empty lines are skipped, and lines of only
+    white space count. ``line_no`` is the line's position among its file's data lines.
     """
-    schema = StructType([StructField(c, StringType()) for c in CONTACT_FIELDS])
-    df = (spark.read.schema(schema).option("sep", "\t").option("header", True)
-          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-          .option("mode", "PERMISSIVE").csv(paths))
-    fields = F.array(*[F.col(c) for c in CONTACT_FIELDS])
-    blank = F.regexp_replace(F.concat_ws("", fields), r"(?U)[\s\x{1c}-\x{1f}]", "") == ""
-    rows = df.select(*_file_keys(), fields.alias("fields")).filter(~blank)
-    return number_rows_in_files(rows).select("file_id", "landed_at", "line_no", "fields")
+    lines = spark.read.option("lineSep", "\n").text(paths) \
+        .select(*_file_keys(), F.regexp_replace("value", "\r$", "").alias("line")).filter("line != ''")
+    return number_rows_in_files(lines).filter("line_no > 0") \
+        .select("file_id", "landed_at", (F.col("line_no") - 1).alias("line_no"), F.split("line", "\t").alias("fields"))
 
 
 def read_movie_files(spark: SparkSession, paths: str | list[str], record: StructType) -> DataFrame:

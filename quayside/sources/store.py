@@ -18,9 +18,13 @@ guarantees assume one writer per table.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,6 +52,18 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
 
 
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """List many partition folders in a few tasks per core rather than in one task for each folder."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(min(int(before), 4 * spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 class LoadTable:
     """A Parquet table under ``root`` with versioned states, in the catalog if it has a name.
 
@@ -105,29 +121,66 @@ class LoadTable:
         """The current state (an empty typed frame before the first write)."""
         if self.version == 0:
             return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.schema(self.schema).parquet(self.location())
+        with few_listing_tasks(self.spark):
+            df = self.spark.read.schema(self.schema).parquet(self.location())
         return df.select(*[f.name for f in self.schema.fields])
 
+    def read_where(self, column: str, value: dt.date | int | str) -> DataFrame:
+        """The rows with one value of ``column``.
+
+        For a date or number that the table is partitioned by, only that partition's folder is
+        listed, so the cost doesn't grow with the partitions stored.
+        """
+        if self.version and self.partition_by[:1] == [column] and isinstance(value, (dt.date, int)):
+            folder = f"{self.location()}/{column}={value}"
+            if not folder_names(self.spark, folder):
+                return self.spark.createDataFrame([], self.schema)
+            df = self.spark.read.schema(self.schema).option("basePath", self.location()).parquet(folder)
+            return df.select(*[f.name for f in self.schema.fields])
+        return self.read().filter(F.col(column) == F.lit(value))
+
+    def _write(self, df: DataFrame, mode: str, **options: str) -> None:
+        """Write rows into the current version's folder; add their partitions to the catalog."""
+        writer, written = self._writer(df, mode)
+        writer.options(**options).parquet(self.location())
+        self.register(written)
+
     def _writer(self, df: DataFrame, mode: str):
-        out = as_schema(df, self.schema)
+        out, written = as_schema(df, self.schema), None
         if self.partition_by and self.cluster_by:
             # An explicit partition count: adaptive execution would otherwise merge the
             # ranges of a small load into one task that writes every partition serially.
             n = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
             out = out.repartitionByRange(n, *[F.col(c) for c in self.cluster_by])
+        if self.partition_by and self.name is not None:
+            # The partitions written are noted in passing; there is one entry for each, not for each row.
+            values = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in self.partition_by]),
+                               {"ignoreNullFields": "false"})
+            written = Observation()
+            out = out.observe(written, F.to_json(F.collect_set(values)).alias("partitions"))
         w = out.write.mode(mode)
         if self.partition_by:
             w = w.partitionBy(*self.partition_by)
-        return w
+        return w, written
 
-    def register(self) -> None:
-        """Point the catalog name at the current state."""
+    def _add_partitions(self, written: Observation | None) -> None:
+        """Add the partitions of one write to the catalog, or look for all if they aren't known."""
+        found = [json.loads(p) for p in json.loads((written.get if written else {}).get("partitions") or "[]")]
+        if written is None or any(v is None for p in found for v in p.values()):
+            self.spark.catalog.recoverPartitions(self.name)
+        elif found:
+            specs = (", ".join(f"`{c}` = '{v.replace(chr(92), chr(92) * 2).replace(chr(39), chr(92) + chr(39))}'"
+                               for c, v in p.items()) for p in found)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS " + " ".join(f"PARTITION ({s})" for s in specs))
+
+    def register(self, written: Observation | None = None) -> None:
+        """Point the catalog name at the current state; ``written`` tells which partitions are new."""
         if self.version == 0 or self.name is None:
             return
         if self._registered_at == self.location() and self.spark.catalog.tableExists(self.name):
-            # Same folder: new files or partitions only need the catalog's listing refreshed.
+            # Same folder: only the partitions just written can be new.
             if self.partition_by:
-                self.spark.catalog.recoverPartitions(self.name)
+                self._add_partitions(written)
             self.spark.catalog.refreshTable(self.name)
             return
         if self.spark.catalog.tableExists(self.name):
@@ -141,7 +194,7 @@ class LoadTable:
         parts = f" PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         self.spark.sql(f"CREATE TABLE {self.name} ({cols}) USING parquet{parts} LOCATION '{self.location()}'")
         if self.partition_by:
-            self.spark.catalog.recoverPartitions(self.name)
+            self._add_partitions(written)
         self._registered_at = self.location()
 
     # ------------------------------------------------------------------ changes
@@ -151,17 +204,17 @@ class LoadTable:
 
     def replace(self, df: DataFrame) -> "LoadTable":
         """Write ``df`` as the next state in a new version folder and switch to it."""
-        self._writer(df, "errorifexists").parquet(self.location(self.version + 1))
+        writer, written = self._writer(df, "errorifexists")
+        writer.parquet(self.location(self.version + 1))
         self.version += 1
-        self.register()
+        self.register(written)
         return self
 
     def append(self, df: DataFrame) -> "LoadTable":
         """Append rows to the current state (``INSERT INTO``)."""
         if self.version == 0:
             return self.replace(df)
-        self._writer(df, "append").parquet(self.location())
-        self.register()
+        self._write(df, "append")
         return self
 
     def overwrite_partitions(self, df: DataFrame) -> "LoadTable":
@@ -173,8 +226,7 @@ class LoadTable:
             raise ValueError("overwrite_partitions needs a partitioned table")
         if self.version == 0:
             return self.replace(df)
-        self._writer(df, "overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location())
-        self.register()
+        self._write(df, "overwrite", partitionOverwriteMode="dynamic")
         return self
 
     def truncate(self) -> "LoadTable":

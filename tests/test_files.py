@@ -67,3 +67,14 @@ def test_json_records_round_trip(spark, sf001, scratch_dir):
     assert sorted(map(repr, back.collect())) == sorted(map(repr, records.collect()))
     text = open(os.path.join(out, [f for f in os.listdir(out) if f.endswith(".json")][0]), encoding="utf-8").readline()
     assert '"UpdatedBy":null' in text or '"UpdatedBy":' in text
+
+
+def test_contact_lines_of_white_space_quotes_and_line_breaks(spark, scratch_dir):
+    content = 'FirstName\tLastName\tEmail\tPhone\tAddress\r\n\r\n\t\t\t\t\r\n \n"Ann\t"Lee"\ta@x.example\t1-2\t\n'
+    with open(os.path.join(scratch_dir, "list.txt"), "w", encoding="utf-8", newline="") as fh:
+        fh.write(content)
+    landed = spark.createDataFrame([(1, content)], "file_id bigint, content string").withColumn("landed_at", F.lit(None))
+    columns = ["line_no", "fields"]
+    got = files.read_contact_files(spark, scratch_dir).select(*columns).orderBy("line_no").collect()
+    assert got == wrangling.contact_lines(landed).select(*columns).orderBy("line_no").collect()
+    assert len(got) == 3
