@@ -26,7 +26,7 @@ from quayside.sources.tables import read_table
 
 RULE_SCHEMA = "host string, path string, verdict string"
 CRAWL_RULES = [
-    ("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "allow"),
+    ("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
     ("com", "/fr/", "allow"), ("com", "/de/", "block"),
 ]
 # The url in a refresh such as "5; url=/new".
