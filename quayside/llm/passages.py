@@ -19,7 +19,6 @@ document with the smallest id keeps its text, and the others' spans are reported
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +30,7 @@ from quayside.llm.links import link_buckets
 from quayside.llm.words import groups, mix, run_codes, word_codes
 from quayside.llm.workers import map_batches, utf8
 from quayside.operators.components import components
-from quayside.session import cut_lineage, new_run_dir
+from quayside.session import cut_lineage, new_run_dir, shuffles_removed
 from quayside.sources.tables import read_table
 
 SHINGLE, SIMILARITY = 5, 0.8
@@ -239,18 +238,6 @@ def _joined(spans: DataFrame, *more: Column) -> DataFrame:
             .drop("passage"))
 
 
-@contextmanager
-def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
-    """Removes each step's shuffle files as soon as the step has ended: its result is a stored table then."""
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """(doc_id, text_id, first, last, kept_doc_id): bytes [first, last) of a document repeat text of another one.
 
@@ -259,7 +246,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     sides too, as far apart. Repeats inside one document, texts without words and rows without a doc_id are
     left alone.
     """
-    with _shuffles_removed(docs.sparkSession):
+    with shuffles_removed(docs.sparkSession):
         return _found(docs)
 
 

@@ -1,11 +1,10 @@
 """Frequent multi-word phrases and how strongly their words belong together.
 
 Every n-gram gets a Rabin-Karp fingerprint from prefix polynomials over the codes of its words.
-Most n-grams are rare, so three sweeps first count buckets of fingerprints, which are small to
-shuffle: single words, pairs, then longer phrases. An n-gram can only be frequent if its bucket and
-the shorter ones in it are. Each sweep knows the frequent ones of the sweep before from a bitmap of
-fixed size; a collision lets a rare n-gram through but never hides a frequent one. A fourth sweep
-counts what is left exactly.
+Fingerprints are counted in three sweeps: single words, pairs, then longer phrases. An n-gram
+can only be frequent if the shorter ones in it are, so each sweep skips those that the one
+before ruled out; it knows them from a bitmap of fixed size, in which a collision lets a rare
+n-gram through but never hides a frequent one.
 
 Each count comes with a pointer to one text that holds the n-gram. A last sweep follows the
 pointers of the frequent ones and cuts the phrases out of these texts, so only frequent phrases
@@ -28,13 +27,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.words import mix
-from quayside.llm.workers import map_batches, utf8
-from quayside.session import cut_lineage
+from quayside.llm.workers import map_batches
+from quayside.session import cut_lineage, shuffles_removed
 from quayside.sources.tables import read_table
 
-BLOCK_BYTES = 1 << 22
+# A task's memory grows with its blocks; smaller ones sum up fewer repeats before the shuffle.
+BLOCK_BYTES = 1 << 20
 FILTER_BITS = 26
-BUCKET_BITS = 40
 _BASES = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 # A byte that no UTF-8 text holds marks where a phrase has to end.
 _STOP = b"\xff"
@@ -58,8 +57,9 @@ def phrase_scores(docs: DataFrame, min_count: int = 100, max_words: int = 5, top
     then to the smaller one in byte order.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string"))
-    counts = frequent_prints(texts, min_count, max_words)
-    found = cut_lineage(_phrases(texts, counts, max_words))
+    with shuffles_removed(docs.sparkSession):
+        counts = frequent_prints(texts, min_count, max_words)
+        found = cut_lineage(_phrases(texts, counts, max_words))
     total = found.filter("words = 0").groupBy("lang").agg(F.sum("n").alias("total"))
     cuts = found.filter("words > 0").drop("n").distinct()
     for size, side, name in (("words", "whole", "a"), ("k", "left", "l"), ("rest", "right", "r")):
@@ -88,35 +88,23 @@ def frequent_prints(texts: DataFrame, min_count: int, max_words: int) -> DataFra
     ``mark`` is the smallest mark of a text that holds the n-gram.
     """
     frequent: dict[int, np.ndarray] = {}
+    levels = []
     for sizes in filter(None, ((1,), (2,), tuple(range(3, max_words + 1)))):
-        found = _bucket_counts(texts, sizes, frequent).groupBy("size", "bucket").agg(F.sum("n").alias("n"))
-        frequent |= _bitmaps(found.filter(F.col("n") >= min_count), sizes, F.col("bucket"))
-    return cut_lineage(_fingerprint_counts(texts, frequent).groupBy("size", "print", "check").agg(
-        F.sum("n").alias("n"), F.min("mark").alias("mark")).filter(F.col("n") >= min_count))
+        levels.append(cut_lineage(_fingerprint_counts(texts, sizes, frequent).groupBy("size", "print", "check").agg(
+            F.sum("n").alias("n"), F.min("mark").alias("mark")).filter(F.col("n") >= min_count)))
+        if max(sizes) < min(3, max_words):
+            frequent |= _bitmaps(levels[-1], sizes, F.col("print"))
+    return reduce(DataFrame.unionByName, levels)
 
 
-def _bucket_counts(texts: DataFrame, sizes: tuple[int, ...], frequent: dict[int, np.ndarray]) -> DataFrame:
-    """(size, bucket, n): how often n-grams that may be frequent occur in each block, by their first ``BUCKET_BITS`` bits."""
-    rest = np.uint64(64 - BUCKET_BITS)
+def _fingerprint_counts(texts: DataFrame, sizes: tuple[int, ...], frequent: dict[int, np.ndarray]) -> DataFrame:
+    """(size, print, check, n, mark): how often each n-gram that may be frequent occurs in each block."""
+    known = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches, max(sizes)):
             for size in sizes:
-                bucket, n = np.unique(block.prints(size)[_possible(block, size, frequent)] >> rest, return_counts=True)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(n), size, np.int32)), pa.array((bucket << rest).view(np.int64)),
-                    pa.array(n.astype(np.int32))], ["size", "bucket", "n"])
-
-    return map_batches(texts, rows, "size int, bucket long, n int")
-
-
-def _fingerprint_counts(texts: DataFrame, frequent: dict[int, np.ndarray]) -> DataFrame:
-    """(size, print, check, n, mark): how often each n-gram of a frequent bucket occurs in each block."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, max(frequent)):
-            for size in frequent:
-                there = _possible(block, size, frequent) & _held(frequent[size], block.prints(size))
-                first, n = block.distinct(np.flatnonzero(there), size)
+                first, n = block.distinct(np.flatnonzero(_possible(block, size, known.value)), size)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.full(len(n), size, np.int32)), *map(pa.array, block.keys(first, size)),
                     pa.array(n.astype(np.int32)), pa.array(block.marks[first])], ["size", "print", "check", "n", "mark"])
@@ -130,7 +118,8 @@ def _phrases(texts: DataFrame, counts: DataFrame, max_words: int) -> DataFrame:
     One row without words for each block has the number ``n`` of its words.
     """
     sizes = tuple(range(2, max_words + 1))
-    wanted = _bitmaps(counts.filter("size > 1"), sizes, _pointer(F.col("print"), F.col("mark").cast("long")))
+    wanted = texts.sparkSession.sparkContext.broadcast(
+        _bitmaps(counts.filter("size > 1"), sizes, _pointer(F.col("print"), F.col("mark").cast("long"))))
     key = pa.struct([("print", pa.int64()), ("check", pa.int32())])
     names = ["lang", "phrase", "words", "k", "rest", "whole", "left", "right", "n"]
 
@@ -141,7 +130,7 @@ def _phrases(texts: DataFrame, counts: DataFrame, max_words: int) -> DataFrame:
                 pa.array([block.lang]), pa.array([""]), *(pa.array([0], pa.int32()) for _ in range(3)), none, none, none,
                 pa.array([int(block.starts(1).sum())])], names)
             for size in sizes:
-                there = _held(wanted[size], _pointer(block.prints(size).view(np.int64), block.marks.astype(np.int64)))
+                there = _held(wanted.value[size], _pointer(block.prints(size).view(np.int64), block.marks.astype(np.int64)))
                 first, _ = block.distinct(np.flatnonzero(block.starts(size) & there), size)
                 phrase = pa.array([b" ".join(block.words[i] for i in block.ids[f:f + size]).decode() for f in first.tolist()], pa.string())
                 for k in range(1, size):
@@ -210,6 +199,10 @@ class _Block:
                 known, key = np.unique(key, return_inverse=True)
                 span = len(known)
             key, span = key * len(self.words) + self.ids[at + k], span * len(self.words)
+        if span * len(at) < 1 << 62:  # keys and places in one number sort several times faster
+            key = np.sort(key * len(at) + np.arange(len(at)))
+            begin = np.flatnonzero(np.diff(key // max(1, len(at)), prepend=-1))
+            return at[key[begin] % max(1, len(at))], np.diff(begin, append=len(at))
         _, first, number = np.unique(key, return_index=True, return_counts=True)
         return at[first], number
 
@@ -228,12 +221,12 @@ def _blocks(batches: Iterator[pa.RecordBatch], max_words: int) -> Iterator[_Bloc
     words of the one before, so no phrase is lost at a border.
     """
     for batch in batches:
-        texts = defaultdict(list)
-        for lang, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
-            texts[lang].append(text)
-        for lang, group in texts.items():
+        texts, places = batch.column(1).cast(pa.binary()), defaultdict(list)
+        for place, lang in enumerate(batch.column(0).to_pylist()):
+            places[lang].append(place)
+        for lang, group in places.items():
             tokens, marks, size = [], [], 0
-            for text in group:
+            for text in (texts[place].as_py() or b"" for place in group):
                 mark = xxhash.xxh32_intdigest(text) >> 17
                 if len(text) > BLOCK_BYTES:
                     tail: list[bytes] = []

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -72,6 +73,19 @@ def test_long_texts_are_counted_in_blocks(monkeypatch):
     assert sums[0] == sums[1]
 
 
+def test_a_task_holds_little_beside_its_texts():
+    draw = random.Random(4)
+    texts = [" ".join(f"w{draw.randrange(50_000)}" for _ in range(1000)) for _ in range(1200)]
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"] * len(texts)), pa.array(texts)], ["lang", "text"])
+    phrases._powers.cache_clear()
+    tracemalloc.start()
+    for block in phrases._blocks(iter([batch]), 2):
+        block.distinct(np.flatnonzero(block.starts(2)), 2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 70e6
+
+
 def test_colliding_fingerprints_stay_apart():
     rows = pa.RecordBatch.from_arrays([pa.array(["en"]), pa.array(["a b c. a b d, a b"])], ["lang", "text"])
     block, = phrases._blocks(iter([rows]), 5)
