@@ -53,19 +53,19 @@ def write_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0
                        .alias("text"))
     sample = rows.filter(F.length("text") <= sample_chars).orderBy(F.xxhash64("doc_id")).limit(sample_rows)
     encoder = text_encoder(tokenizer_file)
-    dictionary = train_dictionary([encoder.encode(t) for t in sample.select("text").toArrow()["text"].to_pylist()])
+    dictionary = train_dictionary(list(encoder.encode_all(sample.select("text").toArrow()["text"].combine_chunks())))
     digest = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(digest, bytearray(dictionary))], "digest string, content binary").coalesce(1) \
         .write.parquet(f"{path}/dictionary")
     end = end_id.to_bytes(4, "little")
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, press = text_encoder(tokenizer_file).encode, compressor(dictionary)
+        encode, press = text_encoder(tokenizer_file).encode_all, compressor(dictionary)
         shard, block, start, size = TaskContext.get().partitionId(), 0, 0, 0
         ids, counts, frames = [], [], []
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                data = encode(text) + end
+            for doc_id, data in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
+                data += end
                 ids.append(doc_id)
                 counts.append(len(data) // 4)
                 frames.append(press.compress(data))

@@ -9,11 +9,13 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from quayside.llm import (chat, decontamination, licences, near_duplicates, packing, passages, quality_model,
                           quality_rules, token_counts, token_store)
+from quayside.llm.encoding import TextEncoder
 from quayside.llm.words import word_codes
 
 DOCS = "doc_id long, text string, node string, size long, source string"
@@ -189,6 +191,29 @@ def test_packing_covers_every_id_once(odd_docs, no_docs):
     assert packing.pack_documents(no_docs, tokenizer_file("word_bpe_49k.json")).count() == 0
 
 
+def test_new_words_go_to_the_library_together():
+    class Counted:
+        calls = 0
+
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def __getattr__(self, name):
+            Counted.calls += name.startswith("encode")
+            return getattr(self.tokenizer, name)
+
+    # Made-up texts: every word occurs once; then words between all kinds of white space.
+    rare = [" ".join(f"{a}{b}{k}\n{b}{a}{k}." for a, b in combinations(WORDS[:20], 2)) for k in "xyz"]
+    rng = np.random.default_rng(7)
+    parts = ["One", "it's", "é.", "漢字", "3.5", "<|endoftext|>", " ", " ", "\n", "\n", "\t", "\r\n", "\xa0", "\u3000", "\x1c"]
+    odd = ["".join(rng.choice(parts, n % 25)) for n in range(3000)]
+    encoder = TextEncoder(tokenizer_file("byte_bpe_50k.json"))
+    encoder.chunks.tokenizer = Counted(encoder.chunks.tokenizer)
+    assert list(encoder.encode_all(pa.array(rare))) == library_ids("byte_bpe_50k.json", rare)
+    assert Counted.calls < 10
+    assert list(encoder.encode_all(pa.array(odd))) == library_ids("byte_bpe_50k.json", odd)
+
+
 def test_token_store_round_trip(spark, odd_docs, no_docs, scratch_dir):
     file = tokenizer_file("byte_bpe_50k.json")
     token_store.write_store(odd_docs, f"{scratch_dir}/store", file)
