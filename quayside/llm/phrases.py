@@ -1,10 +1,11 @@
 """Frequent multi-word phrases and how strongly their words belong together.
 
 Every n-gram gets a Rabin-Karp fingerprint from prefix polynomials over the codes of its words.
-Fingerprints are counted in three sweeps: single words, pairs, then longer phrases. An n-gram
-can only be frequent if the shorter ones in it are, so each sweep skips those that the one
-before ruled out; it knows them from a bitmap of fixed size, in which a collision lets a rare
-n-gram through but never hides a frequent one.
+A phrase can only be frequent if every pair of neighbouring words in it is. Most pairs are rare,
+so a first sweep counts pairs by a short part of their fingerprints only. A second sweep counts
+whole fingerprints of single words and of the phrases that the first one left. It knows the
+frequent pairs from a bitmap of fixed size. A collision there or in the short parts lets a rare
+phrase through but never hides a frequent one.
 
 Each count comes with a pointer to one text that holds the n-gram. A last sweep follows the
 pointers of the frequent ones and cuts the phrases out of these texts, so only frequent phrases
@@ -17,7 +18,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache
 from itertools import count
 
 import numpy as np
@@ -34,6 +35,8 @@ from quayside.sources.tables import read_table
 # A task's memory grows with its blocks; smaller ones sum up fewer repeats before the shuffle.
 BLOCK_BYTES = 1 << 20
 FILTER_BITS = 26
+# Enough to tell most pairs of a very large corpus apart.
+PAIR_BITS = 40
 _BASES = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 # A byte that no UTF-8 text holds marks where a phrase has to end.
 _STOP = b"\xff"
@@ -85,29 +88,40 @@ def phrase_scores(docs: DataFrame, min_count: int = 100, max_words: int = 5, top
 def frequent_prints(texts: DataFrame, min_count: int, max_words: int) -> DataFrame:
     """(size, print, check, n, mark) of all n-grams up to ``max_words`` words with ``n >= min_count``.
 
-    ``mark`` is the smallest mark of a text that holds the n-gram.
+    ``mark`` is the smallest mark of a text that holds the n-gram, and 0 for single words.
     """
-    frequent: dict[int, np.ndarray] = {}
-    levels = []
-    for sizes in filter(None, ((1,), (2,), tuple(range(3, max_words + 1)))):
-        levels.append(cut_lineage(_fingerprint_counts(texts, sizes, frequent).groupBy("size", "print", "check").agg(
-            F.sum("n").alias("n"), F.min("mark").alias("mark")).filter(F.col("n") >= min_count)))
-        if max(sizes) < min(3, max_words):
-            frequent |= _bitmaps(levels[-1], sizes, F.col("print"))
-    return reduce(DataFrame.unionByName, levels)
+    # Summing up before the shuffle would hold all pairs of a task in memory and save little, as most are rare.
+    pairs = _pair_counts(texts).repartition("part").groupBy("part").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
+    frequent = _bitmaps(pairs.withColumn("size", F.lit(2)), (2,), F.shiftleft("part", 64 - PAIR_BITS))[2]
+    return cut_lineage(_fingerprint_counts(texts, max_words, frequent).groupBy("size", "print", "check").agg(
+        F.sum("n").alias("n"), F.min("mark").alias("mark")).filter(F.col("n") >= min_count))
 
 
-def _fingerprint_counts(texts: DataFrame, sizes: tuple[int, ...], frequent: dict[int, np.ndarray]) -> DataFrame:
+def _pair_counts(texts: DataFrame) -> DataFrame:
+    """(part, n): how often each pair occurs in each block, by the first bits of its fingerprint."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches, 2):
+            first, n = block.distinct(np.flatnonzero(block.starts(2)), 2)
+            part = block.prints(2)[first] >> np.uint64(64 - PAIR_BITS)
+            yield pa.RecordBatch.from_arrays([pa.array(part.view(np.int64)), pa.array(n.astype(np.int32))], ["part", "n"])
+
+    return map_batches(texts, rows, "part long, n int")
+
+
+def _fingerprint_counts(texts: DataFrame, max_words: int, pairs: np.ndarray) -> DataFrame:
     """(size, print, check, n, mark): how often each n-gram that may be frequent occurs in each block."""
-    known = texts.sparkSession.sparkContext.broadcast(frequent)
+    known = texts.sparkSession.sparkContext.broadcast(pairs)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, max(sizes)):
-            for size in sizes:
-                first, n = block.distinct(np.flatnonzero(_possible(block, size, known.value)), size)
+        for block in _blocks(batches, max_words):
+            frequent = _held(known.value, block.prints(2))
+            for size in range(1, max_words + 1):
+                first, n = block.distinct(np.flatnonzero(_possible(block, size, frequent)), size)
+                marks = block.marks[first] if size > 1 else np.zeros(len(n), np.int16)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.full(len(n), size, np.int32)), *map(pa.array, block.keys(first, size)),
-                    pa.array(n.astype(np.int32)), pa.array(block.marks[first])], ["size", "print", "check", "n", "mark"])
+                    pa.array(n.astype(np.int32)), pa.array(marks)], ["size", "print", "check", "n", "mark"])
 
     return map_batches(texts, rows, "size int, print long, check int, n int, mark short")
 
@@ -270,14 +284,12 @@ def _held(bitmap: np.ndarray, prints: np.ndarray) -> np.ndarray:
     return (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _possible(block: _Block, size: int, frequent: dict[int, np.ndarray]) -> np.ndarray:
-    """Where an n-gram starts whose shorter ones, as far as they are counted, are all frequent."""
-    part = min(size - 1, 2)
+def _possible(block: _Block, size: int, frequent: np.ndarray) -> np.ndarray:
+    """Where an n-gram starts whose pairs are all frequent; ``frequent`` tells it for the pair at each position."""
     out = block.starts(size)
     last = len(out) - size + 1
-    if part and last > 0:
-        short = _held(frequent[part], block.prints(part))
-        out[:last] &= reduce(np.logical_and, [short[k:last + k] for k in range(size - part + 1)])
+    for k in range(size - 1 if last > 0 else 0):
+        out[:last] &= frequent[k:last + k]
     return out
 
 

@@ -59,6 +59,15 @@ def test_scores_equal_a_plain_count(spark, monkeypatch):
         assert sorted(map(tuple, got.collect())) == plain_scores(rows * 2, 6, max_words, top)
 
 
+def test_texts_are_read_three_times_and_pairs_move_as_short_numbers(spark, monkeypatch):
+    sweeps, run = [], phrases.map_batches
+    monkeypatch.setattr(phrases, "map_batches", lambda df, rows, schema: sweeps.append(schema) or run(df, rows, schema))
+    docs = spark.createDataFrame([("a b c", "en", "x", 1)] * 3 + [(None, None, "x", 1)], SCHEMA)
+    assert [r.phrase for r in phrases.phrase_scores(docs, min_count=3).collect()] == ["a b c"]
+    assert len(sweeps) == 3
+    assert sweeps[0] == "part long, n int"
+
+
 def test_long_texts_are_counted_in_blocks(monkeypatch):
     text = " ".join(made_up_texts(2, 400))
     batch = pa.RecordBatch.from_arrays([pa.array(["en"]), pa.array([text])], ["lang", "text"])
