Stock layers follow the ledger once and move smaller rows

Symptom: stock_fifo_layers shuffled 126 MB and read 240 MB of shuffled data for 18 MB of stock movements.
Evidence: Receipts, issues and unmet demand were three branches over the same running balances, so the windows ran again for each, and unmet demand shuffled the whole ledger once more for the result. Both ends of every stretch of units were shuffled as wide decimals.
Fix: One pass turns each ledger row into its pieces, and unmet pieces travel with the others. A piece is shuffled with its size; its ends are worked out where they are needed.
Effect: at 1 GB of input CPU 657 -> 596 s, shuffle 1.29 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 462 -> 310 MB; at 6 GB of input CPU 2617 -> 1849 s, shuffle 7.84 -> 7.19 GB, spill 0.80 -> 1.44 GB, read 0.63 -> 0.63 GB, longest task 22 -> 32 s, peak JVM execution memory of a task 1848 -> 2118 MB; with hot keys, at 1 GB of input CPU 743 -> 582 s, shuffle 1.27 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 462 -> 310 MB.

@@ -28,39 +28,47 @@ def fifo_layers(moves: DataFrame) -> DataFrame:
     shortfall up to then says how much of all earlier demand was never met.
     """
     zero = F.lit(0).cast("decimal(28,3)")
+    quantity = F.col("quantity").cast("decimal(28,3)")
     ledger = Ordered(moves.filter("quantity != 0").select(
         "stock_item_id", F.col("transaction_occurred_when").alias("at"), F.col("stock_item_transaction_id").alias("id"),
-        F.col("quantity").cast("decimal(28,3)").alias("quantity")), ["stock_item_id"], ["at", "id"]) \
-        .running(balance=("sum", F.col("quantity")), received=("sum", F.greatest("quantity", zero))) \
+        "quantity"), ["stock_item_id"], ["at", "id"]) \
+        .running(balance=("sum", quantity), received=("sum", F.greatest(quantity, zero))) \
         .running(before=True, missed=("max", -F.col("balance"))).result() \
         .withColumn("missed", F.greatest("missed", zero)) \
-        .withColumn("unmet", F.greatest(-F.col("balance") - F.col("missed"), zero)) \
-        .withColumn("day", F.to_date("at"))
+        .withColumn("unmet", F.greatest(-F.col("balance") - F.col("missed"), zero))
     issued = F.col("received") - F.col("balance") - F.col("missed") - F.col("unmet")
-    issues = ledger.filter("quantity < 0")
-    stretches = _stretches(ledger.filter("quantity > 0"), "receipt", F.col("received"), F.col("quantity")) \
-        .unionByName(_stretches(issues, "issue", issued, -F.col("quantity") - F.col("unmet")), allowMissingColumns=True)
+    # What an issue found no stock for is a piece of its own, without a place among the units.
+    pieces = ((F.when(quantity > 0, F.col("received")).otherwise(issued), F.abs(quantity) - F.col("unmet")),
+              (F.lit(None), F.col("unmet")))
+    row = F.struct("id", F.to_date("at").alias("day"), "size")
+    stretches = ledger.select("*", F.inline(F.array(*(
+        F.struct(to.cast("decimal(28,3)").alias("to"), size.cast("decimal(18,3)").alias("size")) for to, size in pieces)))) \
+        .filter("size > 0").select(
+            "stock_item_id", (-F.col("to")).alias("back"), F.when(F.col("to").isNull(), F.col("id")).alias("unmet_id"),
+            F.when(quantity > 0, row).alias("receipt"), F.when(quantity < 0, row).alias("issue"))
     # What no issue took counts as taken by an issue without id.
-    rest = stretches.groupBy("stock_item_id").agg(F.max("receipt.to").alias("to"), F.max("issue.to").alias("from")) \
-        .withColumn("from", F.coalesce("from", zero)).filter("to > from")
-    none = F.struct(F.lit(None).cast("bigint").alias("id"), F.lit(None).cast("date").alias("day"), "from", "to")
-    stretches = stretches.unionByName(rest.select("stock_item_id", "to", none.alias("issue")), allowMissingColumns=True)
-    # Between two neighbouring ends the units belong to the receipt and the issue that end next.
-    ends = stretches.groupBy("stock_item_id", (-F.col("to")).alias("back")).agg(
+    first = [F.coalesce(F.min(F.when(F.col(kind).isNotNull(), F.col("back"))), zero).alias(kind) for kind in ("receipt", "issue")]
+    none = F.struct(F.lit(None).cast("bigint").alias("id"), F.lit(None).cast("date").alias("day"),
+                    (F.col("issue") - F.col("receipt")).alias("size"))
+    rest = stretches.groupBy("stock_item_id").agg(*first).filter("receipt < issue") \
+        .select("stock_item_id", F.col("receipt").alias("back"), none.alias("issue"))
+    ends = stretches.unionByName(rest, allowMissingColumns=True).groupBy("stock_item_id", "back", "unmet_id").agg(
         F.max("receipt").alias("receipt"), F.max("issue").alias("issue"))
-    shared = Ordered(ends, ["stock_item_id"], ["back"]) \
-        .running(r=("last", F.col("receipt")), i=("last", F.col("issue"))).result() \
+    # Between two neighbouring ends the units belong to the receipt and the issue that end next.
+    # Unmet pieces come before all ends, so they meet no receipt; the first end has an issue of its own.
+    shared = Ordered(ends, ["stock_item_id"], ["back", "unmet_id"]) \
+        .running(r=("last", _units("receipt")), i=("last", _units("issue"))).result() \
         .select("stock_item_id", F.col("r.id").alias("receipt_id"), F.col("i.id").alias("issue_id"),
                 (F.least("r.to", "i.to") - F.greatest("r.from", "i.from")).alias("quantity"),
                 F.datediff("i.day", "r.day").alias("days_in_stock"))
-    unmet = issues.filter("unmet > 0").select("stock_item_id", F.col("id").alias("issue_id"), F.col("unmet").alias("quantity"))
-    return conform(shared.unionByName(unmet, allowMissingColumns=True), LAYER_SCHEMA)
+    return conform(shared, LAYER_SCHEMA)
 
 
-def _stretches(rows: DataFrame, name: str, to: Column, size: Column) -> DataFrame:
-    """The units (from, to] that each row with a size above 0 brought or took."""
-    return rows.select("stock_item_id", "id", "day", to.alias("to"), (to - size).alias("from")).filter("to > from") \
-        .select("stock_item_id", "to", F.struct("id", "day", "from", "to").alias(name))
+def _units(kind: str) -> Column:
+    """The units (from, to] of the receipt or issue that ends at a row; an unmet piece is counted from 0."""
+    size = F.col(f"{kind}.size")
+    to = F.coalesce(-F.col("back"), size)
+    return F.when(F.col(kind).isNotNull(), F.struct(f"{kind}.id", f"{kind}.day", (to - size).alias("from"), to.alias("to")))
 
 
 def stock_fifo_layers(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,6 +50,19 @@ def test_layers_equal_a_walk_through_the_ledger(spark):
     assert stock.fifo_layers(spark.createDataFrame([], MOVES)).count() == 0
 
 
+def test_issues_without_stock_and_odd_rows(spark):
+    noon = dt.datetime(2020, 1, 1, 12)
+    moves = [(1, 7, noon, Decimal(-4)), (2, 7, noon, Decimal(3)), (3, 7, noon, Decimal(-5)), (4, 7, noon, Decimal(-1)),
+             (5, 8, noon, Decimal(-2)), (6, 9, noon, Decimal(6)), (7, None, noon, Decimal(1)), (8, 9, noon, None), (9, 9, None, Decimal(-1))]
+    layers = stock.fifo_layers(spark.createDataFrame(moves, MOVES))
+    assert sorted(map(tuple, layers.collect()), key=repr) == sorted([
+        (7, None, 1, Decimal(4), None), (7, 2, 3, Decimal(3), 0), (7, None, 3, Decimal(2), None), (7, None, 4, Decimal(1), None),
+        (8, None, 5, Decimal(2), None), (9, None, 9, Decimal(1), None), (9, 6, None, Decimal(6), None)], key=lambda r: repr(
+            (*r[:3], r[3].quantize(Decimal("0.001")), r[4])))
+    # The running balance is worked out before the pieces are laid out, and not again for the result.
+    assert "balance" not in layers._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_every_ledger_row_is_traced_in_full(spark, odd):
     layers = stock.stock_fifo_layers(spark, odd).cache()
     for key, sign in (("receipt_id", 1), ("issue_id", -1)):
