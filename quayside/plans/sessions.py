User sessions are summed in one pass, without a join

Symptom: user_sessions shuffled 29 MB for 100,000 events.
Evidence: Each time sessions are summed up, their ends and counts were one grouping and their steps two more, over the same rows, and a join brought them together.
Fix: One grouping by step also carries the session's end and number of events, and the second one lists the steps, so the third grouping and the join are gone.
Effect: at 1 GB of input CPU 606 -> 425 s, shuffle 1.83 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.10 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 1659 -> 1223 s, shuffle 11.22 -> 9.13 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 0.67 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 1378 -> 1411 MB; with hot keys, at 1 GB of input CPU 513 -> 417 s, shuffle 1.63 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.10 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -49,14 +49,17 @@ def _summed(parts: DataFrame, start: str) -> DataFrame:
     """One session for each user and value of ``start``.
 
     Steps are reduced to one row each before they are listed, so a list is as long as there are
-    different steps, not events.
+    different steps, not events. A row's events count with its first step only.
     """
     key = ["user_id", "session_start"]
-    rows = parts.withColumn("session_start", F.col(start))
-    steps = rows.select(*key, F.explode("firsts").alias("step")).groupBy(*key, "step.event_type").agg(F.min("step").alias("step")) \
-        .groupBy(*key).agg(F.sort_array(F.collect_list("step")).alias("firsts"))
-    sums = rows.groupBy(*key).agg(F.max("session_end").alias("session_end"), F.sum("n_events").alias("n_events"))
-    return conform(sums.join(steps, key, "left").withColumn("firsts", F.coalesce("firsts", F.array())), PART_SCHEMA)
+    steps = parts.withColumn("session_start", F.col(start)) \
+        .select(*key, "session_end", "n_events", F.posexplode_outer("firsts").alias("place", "step")) \
+        .groupBy(*key, "step.event_type").agg(
+            F.max("session_end").alias("session_end"), F.min("step").alias("step"),
+            F.sum(F.when(F.coalesce("place", F.lit(0)) == 0, F.col("n_events"))).alias("n_events"))
+    return conform(steps.groupBy(*key).agg(
+        F.max("session_end").alias("session_end"), F.sum("n_events").alias("n_events"),
+        F.sort_array(F.collect_list("step")).alias("firsts")), PART_SCHEMA)
 
 
 def session_rows(sessions: DataFrame) -> DataFrame:

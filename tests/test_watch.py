@@ -72,6 +72,16 @@ def test_stock_out_alerts_come_in_time_and_are_corrected(spark, scratch_dir):
     assert run() == [(1, 13.0, 40.0, -1)]
 
 
+def test_sessions_are_summed_in_one_pass(spark):
+    at = [dt.datetime(2024, 1, 1, 9, m) for m in (0, 10, 59)]
+    rows = [(1, at[0], at[1], 4, [(at[0], 2, "view"), (at[1], 3, "buy")]), (1, at[0], at[0], 1, [(at[0], 1, "buy")]),
+            (1, at[0], at[0], 2, []), (1, at[2], at[2], 1, []), (2, at[0], at[0], 1, None)]
+    summed = sessions._summed(spark.createDataFrame(rows, sessions.PART_SCHEMA), "session_start")
+    assert sorted((r.user_id, r.session_start, r.session_end, r.n_events, [tuple(f) for f in r.firsts]) for r in summed.collect()) == [
+        (1, at[0], at[1], 7, [(at[0], 1, "buy"), (at[0], 2, "view")]), (1, at[2], at[2], 1, []), (2, at[0], at[0], 1, [])]
+    assert "Join" not in summed._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_sessions_join_when_a_late_event_closes_the_gap(spark, scratch_dir):
     start = dt.datetime(2015, 1, 1, 23, 50)
 
